@@ -1,0 +1,183 @@
+"""Reference SQL for the ridership jobs, in plain SQL over the landed tables
+(registered as views under their table names).  The tests run it on DuckDB and
+compare the Spark jobs with it; it is a second statement of what each job
+returns, not the way the jobs compute it."""
+
+from __future__ import annotations
+
+from metrolens import vocabulary as V
+
+
+def _recode_case(col: str) -> str:
+    arms = " ".join(f"WHEN '{old}' THEN '{new}'" for old, new in V.LINE_RECODE.items())
+    return f"CASE {col} {arms} ELSE {col} END"
+
+
+def _count_text(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({col}), '[+-]?[0-9]+([.][0-9]+)?') "
+            f"THEN TRY_CAST(regexp_extract(trim({col}), '^[+-]?[0-9]+') AS INTEGER) END")
+
+
+_YEARS = ", ".join(f"'{y}'" for y in V.FACT_YEARS)
+
+# Distinct source rows with integer counts.
+TYPED_CTE = f"""
+typed AS (
+  SELECT extract_file, line_no, use_dt, substr(use_dt, 1, 4) AS year, line_num, sub_sta_nm,
+         {_count_text('ride_pasgr_num')} AS ride_pasgr_num,
+         {_count_text('alight_pasgr_num')} AS alight_pasgr_num,
+         work_dt
+  FROM (SELECT DISTINCT ON (extract_file, line_no) * FROM ridership_raw)
+)"""
+
+# Bare station names -> first-seen bracketed variant, and every raw name -> clean name.
+NAME_CTES = f"""
+firsts AS (
+  SELECT sub_sta_nm, extract_file, line_no FROM (
+    SELECT sub_sta_nm, extract_file, line_no,
+           row_number() OVER (PARTITION BY sub_sta_nm ORDER BY extract_file, line_no) AS rn
+    FROM ridership_raw) WHERE rn = 1
+),
+variants AS (
+  SELECT split_part(sub_sta_nm, '(', 1) AS base, sub_sta_nm, extract_file, line_no
+  FROM firsts WHERE contains(sub_sta_nm, '(')
+),
+resolved AS (
+  SELECT base, sub_sta_nm AS resolved FROM (
+    SELECT *, row_number() OVER (PARTITION BY base ORDER BY extract_file, line_no) AS rn FROM variants)
+  WHERE rn = 1
+),
+alias AS (
+  SELECT f.sub_sta_nm, r.resolved FROM firsts f JOIN resolved r ON f.sub_sta_nm = r.base
+  WHERE NOT contains(f.sub_sta_nm, '(')
+),
+name_map AS (
+  SELECT n.sub_sta_nm,
+         CASE WHEN contains(coalesce(a.resolved, n.sub_sta_nm), '{V.INTERCHANGE_OVERRIDE}')
+              THEN '{V.INTERCHANGE_OVERRIDE}' ELSE coalesce(a.resolved, n.sub_sta_nm) END AS clean
+  FROM (SELECT DISTINCT sub_sta_nm FROM ridership_raw) n LEFT JOIN alias a USING (sub_sta_nm)
+)"""
+
+# The clean fact.
+CLEAN_CTES = f"""WITH {TYPED_CTE}, {NAME_CTES},
+clean AS (
+  SELECT t.extract_file, t.line_no, t.use_dt, t.year, {_recode_case('t.line_num')} AS line_num,
+         m.clean AS sub_sta_nm, t.ride_pasgr_num, t.alight_pasgr_num, t.work_dt
+  FROM typed t JOIN name_map m USING (sub_sta_nm)
+  WHERE t.year IN ({_YEARS})
+)"""
+
+RIDERSHIP_TYPED = f"WITH {TYPED_CTE} SELECT * FROM typed"
+
+STATION_ALIAS_MAP = f"WITH {NAME_CTES} SELECT sub_sta_nm, resolved FROM alias"
+
+STATION_NAME_MAP = f"WITH {NAME_CTES} SELECT sub_sta_nm, clean FROM name_map"
+
+LINE_RECODE_MAP = f"""
+SELECT line_num, {_recode_case('line_num')} AS canonical, {_recode_case('line_num')} <> line_num AS recoded
+FROM (SELECT DISTINCT line_num FROM ridership_raw)"""
+
+RIDERSHIP_QUALITY_REPORT = f"""
+WITH per_row AS (
+  SELECT extract_file, line_no, count(*) AS copies, any_value(ride_pasgr_num) AS ride,
+         any_value(alight_pasgr_num) AS alight, any_value(use_dt) AS use_dt, any_value(work_dt) AS work_dt
+  FROM ridership_raw GROUP BY extract_file, line_no)
+SELECT extract_file, count(*)::BIGINT AS rows, (sum(copies) - count(*))::BIGINT AS extra_copies,
+       count(*) FILTER (WHERE ({_count_text('ride')}) IS NULL)::BIGINT AS bad_ride,
+       count(*) FILTER (WHERE ({_count_text('alight')}) IS NULL)::BIGINT AS bad_alight,
+       count(*) FILTER (WHERE coalesce(substr(use_dt, 1, 4) NOT IN ({_YEARS}), true))::BIGINT AS outside_years,
+       count(*) FILTER (WHERE work_dt IS NULL)::BIGINT AS missing_work_dt
+FROM per_row GROUP BY extract_file"""
+
+CLEAN_RIDERSHIP = f"{CLEAN_CTES} SELECT * FROM clean"
+
+FACT_TABLE = f"""{CLEAN_CTES}
+SELECT (row_number() OVER (ORDER BY extract_file, line_no) - 1)::BIGINT AS idx,
+       use_dt, line_num, sub_sta_nm, ride_pasgr_num, alight_pasgr_num, work_dt FROM clean"""
+
+GRAND_TOTALS = f"""{CLEAN_CTES}
+SELECT 0::INTEGER AS ara_idx, sum(ride_pasgr_num)::BIGINT AS ride_all, sum(alight_pasgr_num)::BIGINT AS alight_all
+FROM clean"""
+
+YEARLY_TOTALS = f"""{CLEAN_CTES}
+SELECT (row_number() OVER (ORDER BY ride_year DESC NULLS LAST, alight_year DESC NULLS LAST, year) - 1)::INTEGER AS yra_idx,
+       year, ride_year, alight_year
+FROM (SELECT year, sum(ride_pasgr_num)::BIGINT AS ride_year, sum(alight_pasgr_num)::BIGINT AS alight_year
+      FROM clean GROUP BY year)"""
+
+
+def _line_ranking(measure: str) -> str:
+    col = f"{measure}_pasgr_num"
+    return f"""{CLEAN_CTES}
+SELECT (row_number() OVER (ORDER BY rank, line_num) - 1)::INTEGER AS lra_{measure}_idx, line_num, {measure}_line, rank
+FROM (SELECT line_num, {measure}_line, rank() OVER (ORDER BY {measure}_line DESC NULLS LAST)::INTEGER AS rank
+      FROM (SELECT line_num, sum({col})::BIGINT AS {measure}_line FROM clean GROUP BY line_num))"""
+
+
+def _station_ranking(measure: str) -> str:
+    col = f"{measure}_pasgr_num"
+    return f"""{CLEAN_CTES}
+SELECT (row_number() OVER (ORDER BY rank, sub_sta_nm) - 1)::INTEGER AS nra_{measure}_idx, sub_sta_nm, {measure}_name, rank
+FROM (SELECT sub_sta_nm, {measure}_name, rank() OVER (ORDER BY {measure}_name DESC NULLS LAST)::INTEGER AS rank
+      FROM (SELECT sub_sta_nm, sum({col})::BIGINT AS {measure}_name FROM clean GROUP BY sub_sta_nm))"""
+
+
+def _line_station_ranking(measure: str) -> str:
+    col = f"{measure}_pasgr_num"
+    total = f"{measure}_line_name"
+    return f"""{CLEAN_CTES}
+SELECT (row_number() OVER (ORDER BY line_num, rank, sub_sta_nm) - 1)::INTEGER AS nrl_{measure}_idx,
+       line_num, sub_sta_nm, {total}, rank
+FROM (SELECT line_num, sub_sta_nm, {total},
+             rank() OVER (PARTITION BY line_num ORDER BY {total} DESC NULLS LAST)::INTEGER AS rank
+      FROM (SELECT line_num, sub_sta_nm, sum({col})::BIGINT AS {total} FROM clean GROUP BY line_num, sub_sta_nm))"""
+
+
+LINE_RIDE_RANKING = _line_ranking("ride")
+LINE_ALIGHT_RANKING = _line_ranking("alight")
+STATION_RIDE_RANKING = _station_ranking("ride")
+STATION_ALIGHT_RANKING = _station_ranking("alight")
+LINE_STATION_RIDE_RANKING = _line_station_ranking("ride")
+LINE_STATION_ALIGHT_RANKING = _line_station_ranking("alight")
+
+STATION_LINES_CTE = """
+station_lines AS (
+  SELECT (row_number() OVER (ORDER BY s_file, s_line) - 1)::INTEGER AS lsn_idx, sub_sta_nm, line_num FROM (
+    SELECT sub_sta_nm, string_agg(line_num, ',' ORDER BY p_file, p_line) AS line_num,
+           min((p_file, p_line)) AS s_first, arg_min(p_file, (p_file, p_line)) AS s_file,
+           arg_min(p_line, (p_file, p_line)) AS s_line
+    FROM (SELECT sub_sta_nm, line_num, arg_min(extract_file, (extract_file, line_no)) AS p_file,
+                 arg_min(line_no, (extract_file, line_no)) AS p_line
+          FROM clean GROUP BY sub_sta_nm, line_num)
+    GROUP BY sub_sta_nm))"""
+
+STATION_LINES = f"{CLEAN_CTES}, {STATION_LINES_CTE} SELECT * FROM station_lines"
+
+LINE_COLOR_TABLE = """
+SELECT (row_number() OVER (ORDER BY line_num) - 1)::INTEGER AS lc_idx, line_num, color FROM line_colors"""
+
+LINE_SIZE_TABLE = """
+SELECT (row_number() OVER (ORDER BY line_num) - 1)::INTEGER AS lct_idx, line_num,
+       CASE WHEN regexp_full_match(trim(line_cnt), '[+-]?[0-9]+') THEN TRY_CAST(trim(line_cnt) AS INTEGER) END AS line_cnt
+FROM line_sizes"""
+
+LINE_STATION_TOTALS = f"""{CLEAN_CTES}
+SELECT line_num, sub_sta_nm, sum(ride_pasgr_num)::BIGINT AS ride, sum(alight_pasgr_num)::BIGINT AS alight,
+       count(*)::BIGINT AS rows
+FROM clean GROUP BY line_num, sub_sta_nm"""
+
+DISTINCT_LINES = f"{CLEAN_CTES} SELECT DISTINCT line_num FROM clean"
+
+STATION_COUNTS = f"""{CLEAN_CTES}
+SELECT line_num, count(DISTINCT sub_sta_nm)::BIGINT AS stations FROM clean GROUP BY line_num
+UNION ALL
+SELECT NULL AS line_num, count(DISTINCT sub_sta_nm)::BIGINT AS stations FROM clean"""
+
+STATION_RIDE_POSITIONS = f"""{CLEAN_CTES}
+SELECT sub_sta_nm, ride_name, rank() OVER (ORDER BY ride_name DESC NULLS LAST)::INTEGER AS rank,
+       row_number() OVER (ORDER BY ride_name DESC NULLS LAST, sub_sta_nm)::INTEGER AS position
+FROM (SELECT sub_sta_nm, sum(ride_pasgr_num)::BIGINT AS ride_name FROM clean GROUP BY sub_sta_nm)"""
+
+LINES_WITHOUT_COLOR = f"""{CLEAN_CTES}
+SELECT line_num, count(*)::BIGINT AS rows FROM clean
+WHERE line_num NOT IN (SELECT line_num FROM line_colors) GROUP BY line_num"""
