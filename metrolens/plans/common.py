@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metrolens.operators import cleaning, ridership
-from metrolens.session import dataset_output_dir
+from metrolens.session import dataset_output_dir, ensure_checkpoint_dir
 from metrolens.sources import tables
 
 
@@ -19,4 +19,11 @@ def clean_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ridership.rollup(clean_fact(spark, data_dir))
+    """The (year, line, station) rollup of the clean fact, checkpointed.
+
+    The rollup is bounded by years x lines x stations, so materialising it
+    is cheap, and every summary of a job then reads it instead of cleaning
+    the raw extracts again.
+    """
+    ensure_checkpoint_dir(spark)
+    return ridership.rollup(clean_fact(spark, data_dir)).checkpoint(eager=True)
