@@ -67,8 +67,9 @@ def export_csv(df: DataFrame, path: str, byte_order_mark: bool = False,
     if byte_order_mark and df.columns:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BOM + first)
-    writer = out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8") \
-        .option("nullValue", "").option("emptyValue", '""').option("quoteAll", False)
+    writer = (out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+              .option("nullValue", "").option("emptyValue", '""')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -76,5 +77,6 @@ def export_csv(df: DataFrame, path: str, byte_order_mark: bool = False,
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a headed CSV export with an explicit schema."""
-    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8") \
-        .option("enforceSchema", True).csv(path)
+    return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
+            .option("enforceSchema", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))

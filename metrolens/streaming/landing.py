@@ -61,7 +61,7 @@ def read_landed_records(spark: SparkSession, records_path: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     schema = "snapshot_id bigint, poll_ts timestamp_ntz, station string, reason string"
-    return spark.read.schema(schema).parquet(quarantine_path)
+    return spark.read.schema(schema).parquet(quarantine_path).select("snapshot_id", "poll_ts", "station", "reason")
 
 
 def arrival_stream_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
