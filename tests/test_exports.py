@@ -50,3 +50,16 @@ def test_build_tables(spark, data_root, scratch_dir):
     rows = {r["table"]: r["rows"] for r in tables_build.build_tables(spark, os.path.join(data_root, "sf0.001"),
                                                                     scratch_dir).collect()}
     assert len(rows) == 13 and rows["ara"] == 1 and rows["all_result"] > 0
+
+
+def test_yearly_export_reads_back_as_extracts(spark, data_root, scratch_dir):
+    from metrolens.sources.csv_extracts import read_extracts
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    tables_build.yearly_extract_export(spark, data_dir, scratch_dir)
+    back = read_extracts(spark, os.path.join(scratch_dir, "yearly_extracts", "year=2016", "*.csv"))
+    fact = ridership.clean_ridership(spark, data_dir, scratch_dir).where(F.col("year") == "2016")
+    cols = ["use_dt", "line_num", "sub_sta_nm", "ride_pasgr_num", "alight_pasgr_num", "work_dt"]
+    typed = back.select("use_dt", "line_num", "sub_sta_nm", F.col("ride_pasgr_num").cast("int"),
+                        F.col("alight_pasgr_num").cast("int"), "work_dt")
+    assert sorted(map(tuple, typed.collect()), key=str) == sorted(map(tuple, fact.select(*cols).collect()), key=str)
