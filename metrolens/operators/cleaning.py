@@ -30,10 +30,13 @@ def source_position() -> Column:
 def typed_ridership(raw: DataFrame) -> DataFrame:
     """One row per distinct source row, counts read as integers, all years kept.
 
-    Copies landed twice share (extract_file, line_no) and are identical, so
-    one of them is kept.  Names and days are copied unchanged.
+    Copies landed twice share (extract_file, line_no) and are identical in
+    every column, so a plain ``distinct`` keeps one of them and runs as a hash
+    aggregation.  Copies are rare, so combining map-side saves nothing: rows
+    are hash-partitioned on the key first and deduplicated after the shuffle,
+    in parallel.  Names and days are copied unchanged.
     """
-    return raw.dropDuplicates(SOURCE_KEY).select(
+    return raw.repartition(*SOURCE_KEY).distinct().select(
         "extract_file", "line_no", "use_dt",
         year_of(F.col("use_dt")).alias("year"),
         "line_num", "sub_sta_nm",
@@ -43,9 +46,24 @@ def typed_ridership(raw: DataFrame) -> DataFrame:
     )
 
 
+def first_positions(df: DataFrame, keys: list[str], **sums) -> DataFrame:
+    """Earliest source position per key, plus optional sums and a row count.
+
+    Taken in two steps: the earliest row number per (key, file) is a plain
+    hash aggregation over numbers, and only that small result is reduced to
+    the earliest (file, row) per key.
+    """
+    per_file = df.groupBy(*keys, "extract_file").agg(
+        F.min("line_no").alias("line_no"), F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(col).alias(name) for name, col in sums.items()])
+    return per_file.groupBy(*keys).agg(
+        F.min(source_position()).alias("first_seen"), F.sum("_rows").alias("rows"),
+        *[F.sum(name).cast("long").alias(name) for name in sums])
+
+
 def name_first_seen(raw: DataFrame) -> DataFrame:
-    """Each raw station name with its earliest source position (partial-aggregated)."""
-    return raw.groupBy("sub_sta_nm").agg(F.min(source_position()).alias("first_seen"))
+    """Each raw station name with its earliest source position."""
+    return first_positions(raw, ["sub_sta_nm"]).select("sub_sta_nm", "first_seen")
 
 
 def station_alias_map(raw: DataFrame) -> DataFrame:
@@ -54,7 +72,10 @@ def station_alias_map(raw: DataFrame) -> DataFrame:
     A variant's base is the text before its first '(' (not trimmed).  Names are
     compared exactly.
     """
-    firsts = name_first_seen(raw)
+    return _aliases(name_first_seen(raw))
+
+
+def _aliases(firsts: DataFrame) -> DataFrame:
     has_bracket = F.col("sub_sta_nm").contains("(")
     resolved = (
         firsts.where(has_bracket)
@@ -72,9 +93,9 @@ def override_interchange(name: Column, marker: str = V.INTERCHANGE_OVERRIDE) ->
 
 def station_name_map(raw: DataFrame) -> DataFrame:
     """Every raw station name -> its clean name (alias resolution, then override)."""
-    names = raw.select("sub_sta_nm").distinct()
-    aliases = station_alias_map(raw)
-    return names.join(aliases, "sub_sta_nm", "left").select(
+    firsts = name_first_seen(raw)
+    names = firsts.select("sub_sta_nm")
+    return names.join(_aliases(firsts), "sub_sta_nm", "left").select(
         "sub_sta_nm",
         override_interchange(F.coalesce(F.col("resolved"), F.col("sub_sta_nm"))).alias("clean"),
     )
@@ -122,13 +143,9 @@ def clean_ridership(raw: DataFrame, years: Iterable[str] = V.FACT_YEARS) -> Data
 def quality_report(raw: DataFrame, years: Iterable[str] = V.FACT_YEARS) -> DataFrame:
     """Per landed file: rows, extra copies, unreadable counts, days outside the
     fact years and missing work dates, in one scan."""
-    per_row = raw.groupBy(*SOURCE_KEY).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.first("ride_pasgr_num").alias("ride"),
-        F.first("alight_pasgr_num").alias("alight"),
-        F.first("use_dt").alias("use_dt"),
-        F.first("work_dt", ignorenulls=False).alias("work_dt"),
-    )
+    # Copies are identical rows, so grouping on every column groups by source row.
+    per_row = raw.repartition(*SOURCE_KEY).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies")) \
+        .withColumnRenamed("ride_pasgr_num", "ride").withColumnRenamed("alight_pasgr_num", "alight")
 
     def flag(cond: Column) -> Column:
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metrolens.operators.cleaning import source_position
+from metrolens.operators.cleaning import first_positions
 from metrolens.operators.ordering import rank_by, with_index
 
 MEASURES = {"ride": "ride_pasgr_num", "alight": "alight_pasgr_num"}
@@ -19,12 +19,9 @@ MEASURES = {"ride": "ride_pasgr_num", "alight": "alight_pasgr_num"}
 
 def rollup(fact: DataFrame) -> DataFrame:
     """(year, line_num, sub_sta_nm) -> ride, alight, rows, first_seen."""
-    return fact.groupBy("year", "line_num", "sub_sta_nm").agg(
-        F.sum("ride_pasgr_num").cast("long").alias("ride"),
-        F.sum("alight_pasgr_num").cast("long").alias("alight"),
-        F.count(F.lit(1)).alias("rows"),
-        F.min(source_position()).alias("first_seen"),
-    )
+    return first_positions(fact, ["year", "line_num", "sub_sta_nm"],
+                           ride="ride_pasgr_num", alight="alight_pasgr_num").select(
+        "year", "line_num", "sub_sta_nm", "ride", "alight", "rows", "first_seen")
 
 
 def grand_totals(roll: DataFrame) -> DataFrame:

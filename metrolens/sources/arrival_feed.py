@@ -33,7 +33,7 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per distinct snapshot with its parsed ``records`` array and a
     ``reason`` that is null for accepted responses and otherwise one of
     'null_body', 'malformed' or 'no_list'.  Copies landed twice count once."""
-    return parse_bodies(snapshots.dropDuplicates(["snapshot_id"]))
+    return parse_bodies(snapshots.repartition("snapshot_id").dropDuplicates(["snapshot_id"]))
 
 
 def parse_bodies(distinct: DataFrame) -> DataFrame:
