@@ -1,5 +1,5 @@
-"""Reference SQL for the ridership jobs, in plain SQL over the landed tables
-(registered as views under their table names).  The tests run it on DuckDB and
+"""The jobs restated in plain SQL over the landed tables (registered as
+views under their table names).  The tests run it on DuckDB and
 compare the Spark jobs with it; it is a second statement of what each job
 returns, not the way the jobs compute it."""
 

@@ -1,10 +1,10 @@
-"""Every job that has reference SQL returns the same rows as that SQL on DuckDB."""
+"""Every job that has plain SQL returns the same rows as that SQL on DuckDB."""
 
 import os
 
 import pytest
 
-from metrolens.plans import arrivals, reference_sql, reports, ridership
+from metrolens.plans import arrivals, plain_sql, reports, ridership
 from tests.compare import assert_same_rows, duckdb_for
 
 MODULES = (ridership, arrivals, reports)
@@ -19,8 +19,8 @@ def job(name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
-def test_matches_reference_sql(spark, data_root, folder, name):
+@pytest.mark.parametrize("name", sorted(plain_sql.BY_QUERY))
+def test_matches_plain_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
-    expected = duckdb_for(data_dir).execute(reference_sql.BY_QUERY[name]).df()
+    expected = duckdb_for(data_dir).execute(plain_sql.BY_QUERY[name]).df()
     assert_same_rows(job(name)(spark, data_dir), expected)
