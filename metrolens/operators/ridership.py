@@ -114,3 +114,27 @@ def station_lines(roll: DataFrame) -> DataFrame:
     )
     indexed = with_index(per_station, [F.col("first_seen").asc()], "lsn_idx", "int")
     return indexed.select("lsn_idx", "sub_sta_nm", "line_num")
+
+
+def station_yearly_trend(roll: DataFrame) -> DataFrame:
+    """Both sums per station and year, with the change in boardings since the
+    station's previous year in the fact (one row per year, so the window per
+    station holds at most the fact's years)."""
+    years = roll.groupBy("sub_sta_nm", "year").agg(
+        F.sum("ride").cast("long").alias("ride"), F.sum("alight").cast("long").alias("alight"))
+    w = Window.partitionBy("sub_sta_nm").orderBy("year")
+    return years.select("sub_sta_nm", "year", "ride", "alight",
+                        (F.col("ride") - F.lag("ride").over(w)).cast("long").alias("ride_change"))
+
+
+def line_share_by_year(roll: DataFrame) -> DataFrame:
+    """Each line's boardings per year, its rank within the year and its share
+    of the year's boardings in tenths of a percent, rounded half up."""
+    from metrolens.operators.reports import share_tenths
+
+    lines = roll.groupBy("year", "line_num").agg(F.sum("ride").cast("long").alias("ride"))
+    totals = roll.groupBy("year").agg(F.sum("ride").cast("long").alias("_year_ride"))
+    ranked = rank_by(lines, "ride", partition_by=["year"], tiebreak=["line_num"])
+    return ranked.join(totals, "year").select(
+        "year", "line_num", "ride", "rank",
+        (share_tenths(F.col("ride"), F.col("_year_ride")) / F.lit(10.0)).cast("double").alias("share"))

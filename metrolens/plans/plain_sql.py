@@ -419,7 +419,24 @@ FROM user_requests r JOIN (SELECT DISTINCT sub_sta_nm FROM clean) s
   ON contains(lower(s.sub_sta_nm), lower(r.term))
 WHERE r.route = 'search' AND length(r.term) >= 1"""
 
+STATION_YEARLY_TREND = f"""{CLEAN_CTES}
+SELECT sub_sta_nm, year, ride, alight,
+       (ride - lag(ride) OVER (PARTITION BY sub_sta_nm ORDER BY year))::BIGINT AS ride_change
+FROM (SELECT sub_sta_nm, year, sum(ride_pasgr_num)::BIGINT AS ride, sum(alight_pasgr_num)::BIGINT AS alight
+      FROM clean GROUP BY sub_sta_nm, year)"""
+
+LINE_SHARE_BY_YEAR = f"""{CLEAN_CTES}
+SELECT year, line_num, ride, rank() OVER (PARTITION BY year ORDER BY ride DESC NULLS LAST)::INTEGER AS rank,
+       CASE WHEN year_ride IS NULL OR year_ride = 0 THEN NULL
+            ELSE sign(ride) * sign(year_ride) * floor((2000 * abs(ride::HUGEINT) + abs(year_ride))
+                                                      / (2 * abs(year_ride))) / 10.0 END::DOUBLE AS share
+FROM (SELECT year, line_num, sum(ride_pasgr_num)::BIGINT AS ride,
+             sum(sum(ride_pasgr_num)) OVER (PARTITION BY year)::BIGINT AS year_ride
+      FROM clean GROUP BY year, line_num)"""
+
 BY_QUERY = {
+    "station_yearly_trend": STATION_YEARLY_TREND,
+    "line_share_by_year": LINE_SHARE_BY_YEAR,
     "ridership_typed": RIDERSHIP_TYPED,
     "ridership_quality_report": RIDERSHIP_QUALITY_REPORT,
     "station_alias_map": STATION_ALIAS_MAP,

@@ -135,3 +135,13 @@ def lines_without_color(spark: SparkSession, data_dir: str) -> DataFrame:
     colors = tables.line_colors(spark, data_dir)
     lines = roll.groupBy("line_num").agg(F.sum("rows").cast("long").alias("rows"))
     return lines.join(colors, "line_num", "left_anti")
+
+
+def station_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and year: boardings, alightings and the change in boardings."""
+    return ridership.station_yearly_trend(fact_rollup(spark, data_dir))
+
+
+def line_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and line: boardings, rank within the year and share of the year."""
+    return ridership.line_share_by_year(fact_rollup(spark, data_dir))
