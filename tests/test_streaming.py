@@ -80,3 +80,16 @@ def test_live_board_sequence(spark, scratch_dir):
     assert [(r["btrainNo"], r["slot"]) for r in board] == [("1003", 1)]
     assert step(first, "s3").count() == 1  # the first response again, landed late
     assert step(snapshot(4, datetime(2021, 7, 24, 0, 6, 0), []), "s4").count() == 0
+
+
+def test_live_board_equals_board_of_latest_responses(spark, data_root, scratch_dir):
+    data_dir = os.path.join(data_root, "odd")
+    got = live_board.live_board(spark, data_dir, out_dir=scratch_dir)
+    latest = jobs.latest_snapshots(spark, data_dir).select("snapshot_id")
+    expected = jobs.arrival_board(spark, data_dir).join(latest, "snapshot_id").select(*live_board.BOARD_COLUMNS)
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=str)
+
+    assert rows(got) == rows(expected)
+    assert rows(live_board.live_board(spark, data_dir, out_dir=scratch_dir)) == rows(got)
