@@ -434,7 +434,24 @@ FROM (SELECT year, line_num, sum(ride_pasgr_num)::BIGINT AS ride,
              sum(sum(ride_pasgr_num)) OVER (PARTITION BY year)::BIGINT AS year_ride
       FROM clean GROUP BY year, line_num)"""
 
+FACT_UPSERT = f"""{CLEAN_CTES},
+base AS (SELECT * FROM clean WHERE NOT ends_with(extract_file, '_rev.csv')),
+delta AS (SELECT * FROM clean WHERE ends_with(extract_file, '_rev.csv'))
+SELECT extract_file, line_no, use_dt, line_num, sub_sta_nm, ride_pasgr_num, alight_pasgr_num, work_dt
+FROM base b
+WHERE NOT EXISTS (SELECT 1 FROM delta d
+                  WHERE d.use_dt = b.use_dt AND d.line_num = b.line_num AND d.sub_sta_nm = b.sub_sta_nm)
+UNION ALL
+SELECT extract_file, line_no, use_dt, line_num, sub_sta_nm, ride_pasgr_num, alight_pasgr_num, work_dt FROM delta"""
+
+YEARLY_EXTRACT_EXPORT = f"{CLEAN_CTES} SELECT year, count(*)::BIGINT AS rows FROM clean GROUP BY year"
+
+STATION_LINES_EXPORT = f"{CLEAN_CTES}, {STATION_LINES_CTE} SELECT sub_sta_nm, line_num FROM station_lines"
+
 BY_QUERY = {
+    "fact_upsert": FACT_UPSERT,
+    "yearly_extract_export": YEARLY_EXTRACT_EXPORT,
+    "station_lines_export": STATION_LINES_EXPORT,
     "station_yearly_trend": STATION_YEARLY_TREND,
     "line_share_by_year": LINE_SHARE_BY_YEAR,
     "ridership_typed": RIDERSHIP_TYPED,

@@ -61,15 +61,18 @@ def yearly_extract_export(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def upsert(stored: DataFrame, delta: DataFrame, key: list[str]) -> DataFrame:
     """Rows of ``stored`` whose key no ``delta`` row has, plus every delta row."""
-    return stored.join(delta.select(*key).distinct(), key, "left_anti").unionByName(delta)
+    kept = stored.join(delta.select(*key).distinct(), key, "left_anti").select(*stored.columns)
+    return kept.unionByName(delta)
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the revision files' rows to the stored fact as an upsert on
     (day, line, station), writing the result as a new table version."""
+    ensure_checkpoint_dir(spark)
     fact = clean_fact(spark, data_dir).select(*UPSERT_COLUMNS)
     is_revision = F.col("extract_file").endswith(REVISION_SUFFIX)
-    base, delta = fact.where(~is_revision), fact.where(is_revision)
+    # Revision rows are a small share of the fact; materialise them once.
+    base, delta = fact.where(~is_revision), fact.where(is_revision).checkpoint(eager=True)
     path = out_path(spark, data_dir, "fact_versions", out_dir)
     stored = sinks.current_version(spark, path, base.schema)
     if stored is None:

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from metrolens.plans import arrivals, plain_sql, reports, ridership
+from metrolens.plans import arrivals, plain_sql, reports, ridership, tables_build
 from tests.compare import assert_same_rows, duckdb_for
 
-MODULES = (ridership, arrivals, reports)
+MODULES = (ridership, arrivals, reports, tables_build)
 
 
 def job(name):
