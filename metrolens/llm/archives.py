@@ -81,9 +81,9 @@ def read_archives(index: DataFrame) -> DataFrame:
             .mapInArrow(_read, _RECORDS))
 
 
-def archive_folder(spark: SparkSession) -> str:
-    """A new folder for archives in the shared checkpoint folder."""
-    return f"{ensure_checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """The name of a new folder in the shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def _store(path: str) -> tuple[fs.FileSystem, str]:

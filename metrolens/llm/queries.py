@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolens.llm import archives, contamination, near_duplicates, near_vectors, packing
+from metrolens.llm import (
+    archives,
+    contamination,
+    licences,
+    near_duplicates,
+    near_vectors,
+    packing,
+    personal_data,
+    quality,
+    repeated_passages,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,7 +44,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all pages as WARC archives and lists the records as they are read back."""
-    index = archives.write_archives(_table(spark, data_dir, "pages"), archives.archive_folder(spark))
+    index = archives.write_archives(_table(spark, data_dir, "pages"), archives.shared_folder(spark, "archives"))
     return archives.read_archives(index).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
@@ -41,3 +52,50 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of at most 2,048 words."""
     return packing.pack(_table(spark, data_dir, "documents"), capacity=2048)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity of toxic language, and whether it counts as toxic."""
+    docs = _table(spark, data_dir, "documents")
+    return toxicity.severity(docs, toxicity.fit_severity(docs, _table(spark, data_dir, "labels")))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: how much of each kind, and where it stands."""
+    docs = _table(spark, data_dir, "documents")
+    found = personal_data.personal_data(docs, personal_data.fit_field(docs))
+
+    def listed(spans: str) -> F.Column:
+        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score from a model that has not seen a third of the labels.
+
+    Documents whose crc32 of the id leaves 1 after division by 3 are held out of training.
+    """
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    net = quality.fit_quality(docs, labels.where(~held_out))
+    return quality.quality(docs, net).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    docs = _table(spark, data_dir, "documents")
+    return licences.licence_notices(docs, licences.fit_licences(docs))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur elsewhere too, and a digest of the rest."""
+    found = repeated_passages.without_repeats(_table(spark, data_dir, "documents"), least=400)
+    runs = F.size("removed") / 2
+    removed = F.col("n_bytes") - F.octet_length("rest")
+    return found.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"),
+                        runs.cast("long").alias("n_spans"), F.sha2("rest", 256).alias("kept_sha256"))
