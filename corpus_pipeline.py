@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolens.llm import archives, contamination, near_duplicates, packing, personal_data, toxicity
+from metrolens.llm import contamination, near_duplicates, packing, personal_data, toxicity
+from metrolens.llm.groups import shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies all stages to the documents of a data folder; each one's result is stored in the shared folder."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    folder = archives.shared_folder(spark, "corpus")
+    folder = shared_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
