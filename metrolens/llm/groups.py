@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.session import ensure_checkpoint_dir
@@ -19,6 +21,27 @@ def kept(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """The name of a new folder in the shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def stored(frame: DataFrame) -> Iterator[DataFrame]:
+    """The frame as a Parquet table in the shared folder, for large rows that only the block needs.
+
+    The table is smaller than a checkpoint and is deleted at the block's end.
+    """
+    spark = frame.sparkSession
+    folder = shared_folder(spark, "table")
+    frame.write.parquet(folder)
+    try:
+        yield spark.read.parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Maps every node of ``links`` (a, b) to the smallest node that it reaches.
 

@@ -17,6 +17,7 @@ from metrolens.llm import (
     repeated_passages,
     toxicity,
 )
+from metrolens.llm.groups import shared_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,7 +45,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all pages as WARC archives and lists the records as they are read back."""
-    index = archives.write_archives(_table(spark, data_dir, "pages"), archives.shared_folder(spark, "archives"))
+    index = archives.write_archives(_table(spark, data_dir, "pages"), shared_folder(spark, "archives"))
     return archives.read_archives(index).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrolens.llm.groups import kept, whole_groups
+from metrolens.llm.groups import kept, stored, whole_groups
 from metrolens.llm.words import mix, prefix_hashes, slabs, span_hashes
 
 #: Ranges of starting points into which an anchor's surroundings are cut.
@@ -56,10 +56,10 @@ def without_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
     """
     shape = Shape(least)
     texts = docs.select("doc_id", F.col("text").cast("string")).withColumn("unit", F.xxhash64("doc_id", "text"))
-    anchors = kept(texts.select("unit", "text").mapInArrow(
-        _anchors(shape), "anchor long, around long, unit long, place long"))
-    often = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    repeated = kept(anchors.join(often, "anchor", "left_semi"))
+    with stored(texts.select("unit", "text").mapInArrow(
+            _anchors(shape), "anchor long, around long, unit long, place long")) as anchors:
+        often = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+        repeated = kept(anchors.join(often, "anchor", "left_semi"))
     contexts = kept(repeated.groupBy("anchor", "around").agg(
         F.count("*").alias("n"), F.min(F.struct("unit", "place")).alias("one")))
     mixed = (contexts.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"))
