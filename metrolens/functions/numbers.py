@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign, ASCII digits, and an optional fraction of ASCII digits.
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def count_from_text(text: Column) -> Column:

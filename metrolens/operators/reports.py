@@ -43,8 +43,9 @@ def share_tenths(value: Column, total: Column) -> Column:
     """100 * value / total in tenths, rounded half up (away from zero), exactly."""
     v = value.cast("decimal(38,0)")
     t = total.cast("decimal(38,0)")
-    q = (F.lit(2000) * F.abs(v) + F.abs(t)) / (F.lit(2) * F.abs(t))
-    return F.when(t != 0, F.signum(v) * F.signum(t) * F.floor(q))
+    over, under = F.lit(2000) * F.abs(v) + F.abs(t), F.lit(2) * F.abs(t)
+    # Without its remainder the quotient is whole, so the division can't round.
+    return F.when(t != 0, F.signum(v) * F.signum(t) * ((over - over % under) / under))
 
 
 def one_decimal_text(tenths: Column) -> Column:
@@ -187,26 +188,31 @@ def profile_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
         "alight_value")
 
 
-def substrings(text: Column) -> Column:
-    """Every non-empty substring of ``text`` as an array (with repeats)."""
+def simple_lower(text: Column) -> Column:
+    """Lower case character by character, so that a letter maps alike wherever it stands in a word."""
+    return F.array_join(F.transform(F.split(text, ""), lambda c: F.substring(F.lower(c), 1, 1)), "")
+
+
+def substrings(text: Column, sizes: list[int]) -> Column:
+    """The substrings of ``text`` with the given lengths as an array (with repeats)."""
     n = F.length(text)
     return F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.transform(F.sequence(F.lit(1), F.greatest(n - i + 1, F.lit(1))),
-                              lambda j: F.substring(text, i, j))))
+        F.filter(F.array(*map(F.lit, sizes)).cast("array<int>"), lambda size: size <= n),
+        lambda size: F.transform(F.sequence(F.lit(1), n - size + 1), lambda i: F.substring(text, i, size))))
 
 
 def station_search(requests: DataFrame, names: DataFrame) -> DataFrame:
     """Stations whose lower-cased name contains the lower-cased search term.
 
-    Each name is indexed by all of its substrings, so the search is an
-    equi-join on the term instead of a comparison of every request with
-    every station.
+    Each name is indexed by its substrings of the lengths that occur among
+    the terms, so the search is an equi-join on the term instead of a
+    comparison of every request with every station.
     """
     asked = requests_for(requests, "search").where(F.length("term") >= 1).select(
-        "request_id", "term", F.lower(F.col("term")).alias("_needle"))
+        "request_id", "term", simple_lower(F.col("term")).alias("_needle"))
+    sizes = [row[0] for row in asked.select(F.length("_needle")).distinct().collect()]
     index = names.where(F.length("sub_sta_nm") >= 1).select(
-        "sub_sta_nm", F.explode(F.array_distinct(substrings(F.lower(F.col("sub_sta_nm"))))).alias("_needle"))
+        "sub_sta_nm", F.explode(F.array_distinct(substrings(simple_lower(F.col("sub_sta_nm")), sizes))).alias("_needle"))
     return asked.join(index, "_needle").select("request_id", "term", "sub_sta_nm")
 
 

@@ -66,18 +66,15 @@ def upsert(stored: DataFrame, delta: DataFrame, key: list[str]) -> DataFrame:
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the revision files' rows to the stored fact as an upsert on
-    (day, line, station), writing the result as a new table version."""
+    """Apply the revision files' rows to the clean fact as an upsert on
+    (day, line, station) and store the result.  Each run starts from the
+    extracts as they are now, so newly landed rows are in it."""
     ensure_checkpoint_dir(spark)
     fact = clean_fact(spark, data_dir).select(*UPSERT_COLUMNS)
     is_revision = F.col("extract_file").endswith(REVISION_SUFFIX)
     # Revision rows are a small share of the fact; materialise them once.
     base, delta = fact.where(~is_revision), fact.where(is_revision).checkpoint(eager=True)
-    path = out_path(spark, data_dir, "fact_versions", out_dir)
-    stored = sinks.current_version(spark, path, base.schema)
-    if stored is None:
-        stored = sinks.store_version(base, path)
-    return sinks.store_version(upsert(stored, delta, UPSERT_KEY), path)
+    return sinks.store_table(upsert(base, delta, UPSERT_KEY), out_path(spark, data_dir, "fact_upserted", out_dir))
 
 
 def build_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,10 +4,11 @@ folders (checkpoints, output tables) a job reads from the session settings."""
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "metrolens.output.dir"
+OUTPUT_DIR_CONF = "spark.metrolens.output.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "metrolens",
@@ -46,16 +47,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for stored tables: ``metrolens.output.dir`` or the warehouse."""
+    """Root folder for stored tables: ``spark.metrolens.output.dir`` or the warehouse.
+
+    On a cluster a warehouse on a local disk is no place for shared tables, so
+    the setting is required there.
+    """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured
-    return _join(spark.conf.get("spark.sql.warehouse.dir"), "metrolens")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local") and (warehouse.startswith("file:") or ":" not in warehouse):
+        raise ValueError(f"set {OUTPUT_DIR_CONF} to a folder that all executors share")
+    return _join(warehouse, "metrolens")
 
 
 def dataset_output_dir(spark: SparkSession, data_dir: str) -> str:
-    """Output folder for tables derived from one input folder."""
-    name = os.path.basename(os.path.normpath(data_dir.replace("file:", ""))) or "default"
+    """Output folder for tables derived from one input folder; folders of equal names get different ones."""
+    full = data_dir if ":" in data_dir else os.path.abspath(data_dir)
+    full = "/" + full.removeprefix("file:").strip("/")
+    name = f"{os.path.basename(full) or 'default'}-{zlib.crc32(full.encode()):08x}"
     return _join(output_root(spark), name)
 
 

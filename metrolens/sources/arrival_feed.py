@@ -1,9 +1,7 @@
 """Parsing landed arrival-feed responses.
 
-A response body is parsed against an explicit record schema.  Spark's
-corrupt-record column flags bodies that are not valid JSON or whose list is
-not an array of records; only those rare rows pay for a second look that
-tells malformed text from a valid response without a list.
+A response body is parsed once into a JSON tree, which tells malformed text
+from a valid response without a list and gives the fields of the records.
 """
 
 from __future__ import annotations
@@ -19,15 +17,8 @@ RECORD_FIELDS = ["statnNm", "btrainNo", "trainLineNm", "updnLine", "subwayHeadin
 
 RECORD_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in RECORD_FIELDS])
 
-_CORRUPT = "_corrupt_body"
-
 RECORDS_TYPE = T.ArrayType(RECORD_SCHEMA)
 
-BODY_SCHEMA = T.StructType([
-    T.StructField(LIST_KEY, RECORDS_TYPE),
-    T.StructField(_CORRUPT, T.StringType()),
-])
-
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per distinct snapshot with its parsed ``records`` array and a
@@ -37,20 +28,29 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def parse_bodies(distinct: DataFrame) -> DataFrame:
-    """Parse every row's body as it comes (for streams, where copies are
-    handled by the stream's own deduplication or are harmless)."""
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    with_parsed = distinct.withColumn("_p", parsed)
-    records = F.col("_p").getField(LIST_KEY)
-    corrupt = F.col("_p").getField(_CORRUPT)
+    """Parse every row's body once, as it comes (for streams, where copies are
+    handled by the stream's own deduplication or are harmless).
+
+    In brackets a body has to be exactly one JSON value, so text after it and
+    empty text are malformed.  A list entry that is no object is a record
+    without fields.  The generators keep the parse from being copied into the
+    filters that follow.
+    """
+    tree = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    once = distinct.select("snapshot_id", "poll_ts", "station", "landed_ts", F.col("body").isNull().alias("_empty"),
+                           F.explode(F.array(tree)).alias("_tree"))
+    values = F.try_variant_get("_tree", "$", "array<variant>")
+    entries = F.try_variant_get("_tree", f"$[0].{LIST_KEY}", "array<variant>")
     reason = (
-        F.when(F.col("body").isNull(), F.lit("null_body"))
-        .when(corrupt.isNotNull() & F.get_json_object(F.col("body"), "$").isNull(), F.lit("malformed"))
-        .when(corrupt.isNotNull() | records.isNull(), F.lit("no_list"))
+        F.when(F.col("_empty"), F.lit("null_body"))
+        .when(F.coalesce(F.size(values), F.lit(0)) != 1, F.lit("malformed"))
+        .when(entries.isNull(), F.lit("no_list"))
     )
-    return with_parsed.select(
-        "snapshot_id", "poll_ts", "station", "landed_ts",
-        F.when(reason.isNull(), records).alias("records"), reason.alias("reason"))
+    records = F.transform(entries, lambda e: F.struct(*[
+        F.try_variant_get(e, f"$.{name}", "string").alias(name) for name in RECORD_FIELDS]))
+    return once.select("snapshot_id", "poll_ts", "station", "landed_ts",
+                       F.explode(F.array(F.struct(records.alias("records"), reason.alias("reason")))).alias("_p"),
+                       ).select("snapshot_id", "poll_ts", "station", "landed_ts", "_p.records", "_p.reason")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -3,15 +3,18 @@ upserts, and headed CSV exports."""
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BOM = "\ufeff"
-_CURRENT = "_current"
+_CURRENT = "_versions"
+_VERSIONS = "written long, version string"
 
 
 def store_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -30,29 +33,44 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
             .select(*[F.col(f.name) for f in schema.fields]))
 
 
-def store_version(df: DataFrame, table_path: str) -> DataFrame:
-    """Write ``df`` as a new version folder of ``table_path`` and then switch
-    the table's pointer to it.  Readers following the pointer never see a
-    half-written version, and the version being read is never overwritten."""
+def store_version(df: DataFrame, table_path: str) -> str:
+    """Write ``df`` as a new version of ``table_path`` and return its folder.
+
+    The version counts once its name is in the list of versions.  Names are
+    only ever added, each by one atomic write, so a reader always finds a
+    complete version, and an interrupted writer leaves the last one in place.
+    """
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex}"
-    version_path = f"{table_path.rstrip('/')}/{version}"
-    df.write.mode("errorifexists").parquet(version_path)
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(
+    df.write.mode("errorifexists").parquet(f"{table_path.rstrip('/')}/{version}")
+    spark.createDataFrame([(time.time_ns(), version)], _VERSIONS).coalesce(1).write.mode("append").json(
         f"{table_path.rstrip('/')}/{_CURRENT}")
-    return read_table(spark, version_path, df.schema)
+    return f"{table_path.rstrip('/')}/{version}"
 
 
 def current_version(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame | None:
-    """The table version the pointer names, or None when nothing is stored yet."""
-    pointer = f"{table_path.rstrip('/')}/{_CURRENT}"
-    try:
-        row = spark.read.schema("version string").json(pointer).first()
-    except Exception:  # no pointer written yet
+    """The newest complete version, or None when nothing is stored yet."""
+    versions = read_if_stored(spark.read.schema(_VERSIONS).format("json"), f"{table_path.rstrip('/')}/{_CURRENT}")
+    row = versions.agg(F.max(F.struct("written", "version")).alias("v")).first() if versions else None
+    if row is None or row["v"] is None:
         return None
-    if row is None or row["version"] is None:
+    return read_table(spark, f"{table_path.rstrip('/')}/{row['v']['version']}", schema)
+
+
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
+def read_if_stored(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """What the reader finds at ``path``; None if the path doesn't exist.  Other errors are raised."""
+    try:
+        return reader.load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return read_table(spark, f"{table_path.rstrip('/')}/{row['version']}", schema)
 
 
 def export_csv(df: DataFrame, path: str, byte_order_mark: bool = False,

@@ -20,7 +20,10 @@ from metrolens.plans.common import out_path
 from metrolens.sources import arrival_feed as feed
 from metrolens.session import ensure_checkpoint_dir
 from metrolens.sources import sinks
-from metrolens.streaming.landing import snapshot_stream
+from metrolens.streaming.landing import landed_responses, snapshot_stream
+
+#: Board versions that stay for readers which began before a newer one came.
+KEPT_VERSIONS = 5
 
 BOARD_COLUMNS = ["station", "snapshot_id", "direction", "slot", "btrainNo", "train_line", "service_class",
                  "status", "eta_s", "eta_label", "received_label"]
@@ -52,15 +55,20 @@ def board_schema(spark: SparkSession, directions: DataFrame):
 def start_live_board(stream: DataFrame, directions: DataFrame, board_path: str, checkpoint_path: str,
                      available_now: bool = True) -> StreamingQuery:
     spark = stream.sparkSession
+    ensure_checkpoint_dir(spark)
     schema = board_schema(spark, directions)
+    written: list[str] = []
 
     def write_batch(updated: DataFrame, batch_id: int) -> None:
+        updated = updated.checkpoint()  # it is used twice
         fresh = board_for(updated, directions)
         current = sinks.current_version(spark, board_path, schema)
         if current is None:
             current = spark.createDataFrame([], schema)
         kept = current.join(updated.select("station"), "station", "left_anti")
-        sinks.store_version(kept.unionByName(fresh), board_path)
+        written.append(sinks.store_version(kept.unionByName(fresh), board_path))
+        while len(written) > KEPT_VERSIONS:
+            sinks.drop_folder(spark, written.pop(0))
 
     writer = (newest_per_station(stream).writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_path))
@@ -79,7 +87,7 @@ def live_board(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     ensure_checkpoint_dir(spark)
     base = out_path(spark, data_dir, "live_board", out_dir)
     directions = directions_catalogue(spark, data_dir).checkpoint(eager=True)
-    stream = snapshot_stream(spark, data_dir, file_filter="arrival_snapshots.parquet")
+    stream = snapshot_stream(spark, landed_responses(data_dir))
     query = start_live_board(stream, directions, f"{base}/board", f"{base}/_checkpoint")
     query.awaitTermination()
     return current_board(spark, f"{base}/board", directions)

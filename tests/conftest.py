@@ -11,7 +11,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="metrolens-tests-")
     session = build_session("local[4]", shuffle_partitions=8, extra={
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-        "metrolens.output.dir": os.path.join(scratch, "out"),
+        "spark.metrolens.output.dir": os.path.join(scratch, "out"),
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
     })
     session.sparkContext.setLogLevel("ERROR")

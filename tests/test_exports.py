@@ -32,12 +32,26 @@ def test_yearly_export_counts(spark, data_root, scratch_dir):
 
 def test_upsert_rerun_changes_nothing(spark, data_root, scratch_dir):
     data_dir = os.path.join(data_root, "sf0.01")
-    first = tables_build.fact_upsert(spark, data_dir, scratch_dir)
-    second = tables_build.fact_upsert(spark, data_dir, scratch_dir)
-    assert sorted(first.collect(), key=lambda r: (r["extract_file"], r["line_no"])) == \
-        sorted(second.collect(), key=lambda r: (r["extract_file"], r["line_no"]))
-    revised = first.where(F.col("extract_file").endswith("_rev.csv")).count()
-    assert revised > 0
+
+    def run():
+        rows = tables_build.fact_upsert(spark, data_dir, scratch_dir).collect()
+        return sorted(rows, key=lambda r: (r["extract_file"], r["line_no"]))
+
+    first = run()
+    assert run() == first
+    assert any(r["extract_file"].endswith("_rev.csv") for r in first)
+
+
+def test_upsert_takes_in_extracts_that_landed_since(spark, data_root, scratch_dir):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "ridership_raw.parquet"))
+    data_dir = os.path.join(scratch_dir, "data")
+    table = os.path.join(data_dir, "ridership_raw.parquet")
+    raw.where("extract_file < 'extract_2018'").write.parquet(table)
+    before = tables_build.fact_upsert(spark, data_dir, scratch_dir).count()
+    raw.where("not extract_file < 'extract_2018'").write.mode("append").parquet(table)
+    after = tables_build.fact_upsert(spark, data_dir, scratch_dir).count()
+    whole = tables_build.fact_upsert(spark, os.path.join(data_root, "sf0.001"), os.path.join(scratch_dir, "o")).count()
+    assert before < after == whole
 
 
 def test_fact_index_is_contiguous(spark, data_root, scratch_dir):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from metrolens.operators import arrivals as ops
 from metrolens.plans import arrivals as jobs
 from metrolens.sources import arrival_feed as feed
+from metrolens.sources import sinks
 from metrolens.sources.tables import ARRIVAL_SNAPSHOTS_SCHEMA
 from metrolens.streaming import landing, live_board
 from tests import golden
@@ -93,3 +94,27 @@ def test_live_board_equals_board_of_latest_responses(spark, data_root, scratch_d
 
     assert rows(got) == rows(expected)
     assert rows(live_board.live_board(spark, data_dir, out_dir=scratch_dir)) == rows(got)
+
+
+def test_landing_keeps_files_that_arrive_late_and_tables_in_part_files(spark, data_root, scratch_dir):
+    source = os.path.join(data_root, "sf0.001")
+    snaps = spark.read.schema(ARRIVAL_SNAPSHOTS_SCHEMA).parquet(os.path.join(source, "arrival_snapshots.parquet"))
+    middle = snaps.agg(F.percentile_approx("snapshot_id", 0.5)).first()[0]
+    table = os.path.join(scratch_dir, "data", "arrival_snapshots.parquet")
+    out = os.path.join(scratch_dir, "out")
+    for name, part in (("newer", snaps.where(F.col("snapshot_id") > middle)),
+                       ("older", snaps.where(F.col("snapshot_id") <= middle))):
+        land(part, table, name)
+        got = landing.arrival_stream_landing(spark, os.path.join(scratch_dir, "data"), out)
+    expected = jobs.arrival_records(spark, source).select(*landing.LANDED_RECORD_COLUMNS)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    board = live_board.live_board(spark, os.path.join(scratch_dir, "data"), out)
+    assert board.count() > 0
+
+
+def test_an_interrupted_board_version_leaves_the_last_one(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "board")
+    sinks.store_version(spark.range(2), path)
+    spark.range(5).write.parquet(f"{path}/v-unfinished")  # written, but the writer stopped before listing it
+    assert sinks.current_version(spark, path, spark.range(1).schema).count() == 2
+    assert sinks.current_version(spark, os.path.join(scratch_dir, "none"), spark.range(1).schema) is None
