@@ -47,10 +47,10 @@ FAMILIES = sorted(NOTICES)
 BITS = 18
 ORDERS = (1, 2, 3)
 #: Corpus paragraphs that stand for text without a notice in training.
-SAMPLE_PARAGRAPHS = 2000
+SAMPLE_PARAGRAPHS = 1200
 #: Examples made from each notice.
-VARIANTS = 60
-STEPS = 200
+VARIANTS = 25
+STEPS = 150
 #: Least chance of a family, and least share of the paragraph's n-grams or the notice's that they have in common.
 CHANCE = 0.7
 SHARED = 0.6
