@@ -7,7 +7,8 @@ compared: first by the Jaccard estimate of their registers, corrected for
 registers that agree by chance, then on their full shingle sets.
 
 Copies with equal shingle sets are one node from the start, and a band's
-members give only the edges of their best spanning forests, never all pairs.
+members give only the edges of their best spanning forests.  Members that these
+leave in different groups are compared further, until no close pair is left.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ BAND = 4
 BLOCK = 512
 #: Standard errors by which an estimate may fall short of the threshold before a pair is dropped.
 SLACK = 5
-#: Edge-disjoint spanning forests that each pass takes from a band's members.
-FORESTS = (2, 6)
+#: Edge-disjoint spanning forests that the first pass takes from a band's members.
+FORESTS = 2
+#: Factor by which the forests of each further pass grow.
+FOREST_GROWTH = 3
 
 _PRINT = "doc_id long, n_shingles long, digest binary, registers binary"
 _SET = "doc_id long, shingles binary"
@@ -54,9 +57,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = kept(prints.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
                  .agg(F.min(F.struct("doc_id", "registers", "n_shingles")).alias("n"))
                  .select("digest", "n.*"))
-    links = _links(docs, nodes, shingle_words, percent)
+    components = _components(docs, nodes, shingle_words, percent)
     reached = (nodes.select("digest", "doc_id")
-               .join(connected(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .select("digest", F.coalesce("component_id", "doc_id").alias("component_id")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (prints.drop("registers").join(reached, "digest", "left")
@@ -64,25 +67,37 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _links(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) that join every group of near-duplicate nodes."""
+def _components(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Maps each near-duplicate node to the smallest node that confirmed links reach.
+
+    Passes go on, each with more forests over the bands that still span several
+    components, until a pass has compared every pair between components.
+    """
     bands = nodes.select("doc_id", F.posexplode(F.expr(
         f"transform(sequence(0, {BUCKETS // BAND - 1}), i -> substring(registers, i * {2 * BAND} + 1, {2 * BAND}))",
     )).alias("band", "key"))
     busy = bands.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     members = kept(bands.join(busy, ["band", "key"]).select("band", "key", "n", "doc_id"))
-    links = None
-    for forests in FORESTS:
-        if links is None:
-            placed = members.withColumn("component_id", F.col("doc_id")).withColumn("block", _block())
-        else:
-            placed = _unsettled(members, connected(links))
+    placed = members.withColumn("component_id", F.col("doc_id")).withColumn("block", _block())
+    tried = links = None
+    forests = FORESTS
+    while True:
         rows = (placed.join(nodes.select("doc_id", "registers", "n_shingles"), "doc_id")
                 .repartition("band", "key", "block").sortWithinPartitions("band", "key", "block"))
-        pairs = rows.mapInArrow(_candidates(forests, percent / 100), _PAIR).distinct()
-        found = kept(_confirmed(docs, kept(pairs), shingle_words, percent))
+        chosen = kept(rows.mapInArrow(_candidates(forests, percent / 100), _PAIR).distinct())
+        pairs = chosen.where("a is not null")
+        if tried is not None:
+            pairs = kept(pairs.join(tried, ["a", "b"], "left_anti"))
+        found = kept(_confirmed(docs, pairs, shingle_words, percent))
+        # The first pass compares large bands within their blocks only, so a second one always follows.
+        done = links is not None and chosen.where("a is null").isEmpty()
         links = found if links is None else links.unionByName(found)
-    return links
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        components = connected(links)
+        if done:
+            return components
+        placed = _unsettled(members, components)
+        forests *= FOREST_GROWTH
 
 
 def _block() -> F.Column:
@@ -233,6 +248,7 @@ def _shingle_sets(shingle_words: int):
 
 
 def _candidates(forests: int, similarity: float):
+    """Pairs to confirm; a pair of nulls tells that a block has more of them than the forests hold."""
     floor = similarity - SLACK * (similarity * (1 - similarity) / BUCKETS) ** 0.5
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,10 +258,14 @@ def _candidates(forests: int, similarity: float):
             sizes = table.column("n_shingles").to_numpy()
             sketches = np.frombuffer(b"".join(table.column("registers").to_pylist()), "<u2").reshape(-1, BUCKETS)
             found: list[tuple[np.ndarray, np.ndarray]] = []
+            more = False
             for a, b in zip(starts[:-1], starts[1:], strict=True):
                 if b - a < 2:
                     continue
                 close = similarities(sketches[a:b], sizes[a:b])
+                # Sets of such different sizes can't overlap enough, whatever the estimate says.
+                close[sizes[a:b, None] < similarity * (1 - 1e-9) * sizes[None, a:b]] = -1
+                close = np.minimum(close, close.T)
                 same = component[a:b, None] == component[None, a:b]
                 close[same] = 2  # joined already, so the forest spends no edge between components on them
                 for _ in range(forests):
@@ -256,6 +276,9 @@ def _candidates(forests: int, similarity: float):
                         break
                     close[left, right] = close[right, left] = -1
                     found.append((ids[a:b][left], ids[a:b][right]))
+                more = more or bool((close[~same] >= floor).any())
+            if more:
+                yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 2, ["a", "b"])
             if found:
                 ends = np.sort(np.stack([np.concatenate(x) for x in zip(*found, strict=True)]), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
