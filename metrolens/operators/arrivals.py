@@ -183,4 +183,43 @@ def newest_before(requests: DataFrame, accepted: DataFrame, station_col: str, ts
     found = prefix_max(timeline, ["_key"], [F.col("_ts"), F.col("_kind"), F.col("_snap")],
                        F.date_trunc(bucket, F.col("_ts")), F.col("_snap"), "_newest")
     return found.where(F.col("_kind") == 1).select(
-        F.col("_req").alias("request_id"), F.col("_newest").getField("snapshot_id").alias("snapshot_id"))
+        F.col("_req").alias("request_id"), F.col("_key").alias(station_col), F.col("_ts").alias(ts_col),
+        F.col("_newest").getField("snapshot_id").alias("snapshot_id"),
+        F.col("_newest").getField("poll_ts").alias("poll_ts"))
+
+
+def request_latency(requests: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per station as typed: board requests, those without any response yet, and
+    how old the newest response was when the others were made."""
+    stale = F.timestamp_diff("MICROSECOND", F.col("poll_ts"), F.col("requested_at")) / F.lit(1e6)
+    return newest_before(requests, accepted, "term", "requested_at").groupBy(F.col("term").alias("station")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("snapshot_id").isNull()).alias("unanswered"),
+        F.avg(stale).alias("avg_stale_s"), F.max(stale).alias("max_stale_s"))
+
+
+def eta_accuracy(records: DataFrame, hours: int = 12) -> DataFrame:
+    """Per station: the feed's arrival estimates against when the trains arrived.
+
+    Equal listings in several responses are one report.  A report of an
+    arrival settles the predictions made for that train at that station in the
+    ``hours`` before it; errors are positive for late trains.
+    """
+    reports = records.select("statnNm", "btrainNo", "arvlCd", "barvlDt", "recptnDt").distinct()
+    stamp = F.when(F.col("recptnDt").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"),
+                   A.received_ts(F.col("recptnDt")))
+    arrived = F.coalesce(F.col("arvlCd") == V.ARRIVED_CODE, F.lit(False))
+    wait = F.when(F.col("barvlDt").rlike(r"^[0-9]+\z"), F.col("barvlDt").try_cast("double"))
+    events = reports.select(
+        "statnNm", "btrainNo", arrived.alias("_arrived"), wait.alias("_wait"),
+        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), stamp).alias("_at"),
+    ).where(F.col("statnNm").isNotNull() & F.col("btrainNo").isNotNull() & F.col("_at").isNotNull()
+            & (F.col("_arrived") | (F.col("_wait") > 0)))
+    # Backwards in time, the next arrival is the running maximum of negated arrival times.
+    hour = F.lit(3_600_000_000)
+    found = prefix_max(events, ["statnNm", "btrainNo"], [-F.col("_at"), F.col("_arrived").desc()],
+                       -F.floor(F.col("_at") / hour), F.when(F.col("_arrived"), -F.col("_at")), "_next")
+    after = -F.col("_next") - F.col("_at")
+    error = F.when(after <= hour * hours, after / F.lit(1e6) - F.col("_wait"))
+    return found.where(~F.col("_arrived")).groupBy("statnNm").agg(
+        F.count(F.lit(1)).alias("predictions"), F.count(error).alias("checked"),
+        F.avg(error).alias("mean_error_s"), F.avg(F.abs(error)).alias("mean_abs_error_s"))

@@ -42,7 +42,7 @@ def typed_ridership(raw: DataFrame) -> DataFrame:
         "line_num", "sub_sta_nm",
         count_from_text(F.col("ride_pasgr_num")).alias("ride_pasgr_num"),
         count_from_text(F.col("alight_pasgr_num")).alias("alight_pasgr_num"),
-        "work_dt",
+        *[c for c in ("work_dt",) if c in raw.columns],
     )
 
 
@@ -76,14 +76,21 @@ def station_alias_map(raw: DataFrame) -> DataFrame:
 
 
 def _aliases(firsts: DataFrame) -> DataFrame:
+    return _resolved(firsts).where(F.col("resolved").isNotNull())
+
+
+def _resolved(firsts: DataFrame) -> DataFrame:
+    """Each name with the variant that replaces it, null for names that stay.
+
+    A name's base groups it with its variants, a handful of renamings, so one
+    pass over the names is enough.
+    """
     has_bracket = F.col("sub_sta_nm").contains("(")
-    resolved = (
-        firsts.where(has_bracket)
-        .groupBy(base_name(F.col("sub_sta_nm")).alias("base"))
-        .agg(F.min_by("sub_sta_nm", "first_seen").alias("resolved"))
-    )
-    bare = firsts.where(~has_bracket).select("sub_sta_nm")
-    return bare.join(resolved, bare["sub_sta_nm"] == resolved["base"]).select("sub_sta_nm", "resolved")
+    groups = firsts.groupBy(base_name(F.col("sub_sta_nm"))).agg(
+        F.min(F.when(has_bracket, F.struct("first_seen", "sub_sta_nm")))["sub_sta_nm"].alias("variant"),
+        F.collect_list("sub_sta_nm").alias("names"))
+    return groups.select(F.explode("names").alias("sub_sta_nm"), "variant").select(
+        "sub_sta_nm", F.when(~has_bracket, F.col("variant")).alias("resolved"))
 
 
 def override_interchange(name: Column, marker: str = V.INTERCHANGE_OVERRIDE) -> Column:
@@ -93,9 +100,12 @@ def override_interchange(name: Column, marker: str = V.INTERCHANGE_OVERRIDE) ->
 
 def station_name_map(raw: DataFrame) -> DataFrame:
     """Every raw station name -> its clean name (alias resolution, then override)."""
-    firsts = name_first_seen(raw)
-    names = firsts.select("sub_sta_nm")
-    return names.join(_aliases(firsts), "sub_sta_nm", "left").select(
+    return clean_names(name_first_seen(raw))
+
+
+def clean_names(firsts: DataFrame) -> DataFrame:
+    """Clean names from each raw name's first source position."""
+    return _resolved(firsts).select(
         "sub_sta_nm",
         override_interchange(F.coalesce(F.col("resolved"), F.col("sub_sta_nm"))).alias("clean"),
     )
@@ -122,14 +132,16 @@ def year_filter(df: DataFrame, years: Iterable[str] = V.FACT_YEARS, day_col: str
     return df.where(year_of(F.col(day_col)).isin(list(years)))
 
 
-def clean_ridership(raw: DataFrame, years: Iterable[str] = V.FACT_YEARS) -> DataFrame:
+def clean_ridership(raw: DataFrame, years: Iterable[str] = V.FACT_YEARS,
+                    names: DataFrame | None = None) -> DataFrame:
     """Raw extracts -> the clean fact, one row per distinct source row.
 
     The name map is derived from every year of ``raw``; the year filter is
-    applied afterwards (Catalyst pushes it below the join).
+    applied afterwards (Catalyst pushes it below the join).  ``names`` replaces
+    the map where ``raw`` holds only a part of the landed rows.
     """
     typed = typed_ridership(raw)
-    names = station_name_map(raw).withColumnRenamed("sub_sta_nm", "_raw_name")
+    names = (names or station_name_map(raw)).withColumnRenamed("sub_sta_nm", "_raw_name")
     joined = typed.join(names, typed["sub_sta_nm"] == names["_raw_name"], "left")
     fact = joined.select(
         "extract_file", "line_no", "use_dt", "year",

@@ -52,6 +52,24 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") ->
     )
 
 
+def number_chunks(df: DataFrame, chunk: Sequence[str], order: Column, name: str,
+                  restart: Sequence[str] = ()) -> DataFrame:
+    """Add a 0-based, gap-free position (bigint) to rows that come in ordered chunks.
+
+    Rows are ordered by the ``chunk`` columns, none of them null, then by
+    ``order``; numbering restarts with each value of ``restart``.  A chunk is
+    numbered in one task, so callers bound its size.  Nothing is sorted
+    globally: the chunks' row counts give the offsets.
+    """
+    sizes = df.groupBy(*chunk).agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*restart).orderBy(*[c for c in chunk if c not in restart])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(*chunk, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy(*chunk).orderBy(order)) - 1
+    return (df.withColumn("_local", local).join(offsets, list(chunk))
+            .withColumn(name, F.col("_off") + F.col("_local")).drop("_off", "_local"))
+
+
 def rank_by(
     df: DataFrame,
     value: str,

@@ -8,10 +8,13 @@ loaded.  Sums skip nulls and are null when a group has no value.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metrolens.operators.cleaning import first_positions
+from metrolens import vocabulary as V
+from metrolens.operators.cleaning import clean_names, first_positions, recode_line, typed_ridership
 from metrolens.operators.ordering import rank_by, with_index
 
 MEASURES = {"ride": "ride_pasgr_num", "alight": "alight_pasgr_num"}
@@ -24,6 +27,24 @@ def rollup(fact: DataFrame) -> DataFrame:
         "year", "line_num", "sub_sta_nm", "ride", "alight", "rows", "first_seen")
 
 
+def landed_rollup(raw: DataFrame) -> DataFrame:
+    """The rollup of landed rows of all years, under the names as landed."""
+    return rollup(typed_ridership(raw.drop("work_dt")))
+
+
+def clean_rollup(landed: DataFrame, years: Iterable[str] = V.FACT_YEARS) -> DataFrame:
+    """The clean fact's rollup from one or more landed rollups.
+
+    Names are cleaned here, on a few rows per station, instead of on every
+    landed row.
+    """
+    firsts = landed.groupBy("sub_sta_nm").agg(F.min("first_seen").alias("first_seen"))
+    return (landed.where(F.col("year").isin(list(years))).join(clean_names(firsts), "sub_sta_nm")
+            .groupBy("year", recode_line(F.col("line_num")).alias("line_num"), F.col("clean").alias("sub_sta_nm"))
+            .agg(*[F.sum(c).cast("long").alias(c) for c in ("ride", "alight", "rows")],
+                 F.min("first_seen").alias("first_seen")))
+
+
 def grand_totals(roll: DataFrame) -> DataFrame:
     """One row: ara_idx 0 and network-wide sums of both measures."""
     return roll.agg(

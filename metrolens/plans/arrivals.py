@@ -60,8 +60,13 @@ def arrival_decode_clamped(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("snapshot_id", "pos", "eta_raw", "age_s", "eta_s", "eta_label")
 
 
+def _network_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses that list every station, the only ones that directions are taken from."""
+    return feed.parse_snapshots(tables.arrival_snapshots(spark, data_dir).where(F.col("station").isNull()))
+
+
 def directions_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.station_directions(feed.unnest(parsed_snapshots(spark, data_dir)))
+    return ops.station_directions(feed.unnest(_network_wide(spark, data_dir)))
 
 
 def station_directions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,9 +82,8 @@ def station_trains(parsed: DataFrame) -> DataFrame:
 
 
 def _next_trains(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = parsed_snapshots(spark, data_dir)
-    directions = ops.station_directions(feed.unnest(parsed))
-    return ops.trains_by_direction(station_trains(parsed), directions)
+    polled = feed.parse_snapshots(tables.arrival_snapshots(spark, data_dir).where(F.col("station").isNotNull()))
+    return ops.trains_by_direction(station_trains(polled), directions_catalogue(spark, data_dir))
 
 
 def next_trains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +113,36 @@ def arrival_board_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.board_documents(board_rows(spark, data_dir))
 
 
+def station_board_documents(spark: SparkSession, data_dir: str, station: str,
+                            direction: str | None = None) -> DataFrame:
+    """One station's current board, a document per direction, from its newest response.
+
+    Of the station's responses only the newest is unnested, and network-wide
+    ones are read for this station's directions only.
+    """
+    snapshots = tables.arrival_snapshots(spark, data_dir)
+    own = feed.parse_snapshots(snapshots.where(F.col("station") == station))
+    newest = ops.latest_per_station(feed.accepted(own)).select("snapshot_id")
+    network = feed.unnest(feed.parse_snapshots(snapshots.where(F.col("station").isNull())))
+    board = ops.trains_by_direction(station_trains(own.join(newest, "snapshot_id", "left_semi")),
+                                    ops.station_directions(network.where(F.col("statnNm") == station)))
+    if direction is not None:
+        board = board.where(F.col("direction") == direction)
+    return ops.board_documents(ops.decode(board, F.col("poll_ts")))
+
+
+def board_request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stale each station's newest response was when travellers asked for its board."""
+    requests = tables.user_requests(spark, data_dir).where(
+        (F.col("route") == "board") & F.col("direction").isNotNull())
+    return ops.request_latency(requests, feed.accepted(parsed_snapshots(spark, data_dir)))
+
+
+def eta_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's arrival estimates were off, per station."""
+    return ops.eta_accuracy(arrival_records(spark, data_dir))
+
+
 def board_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer logged board requests from the newest response at request time."""
     parsed = parsed_snapshots(spark, data_dir)
@@ -116,8 +150,7 @@ def board_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("route") == "board") & F.col("direction").isNotNull())
     found = ops.newest_before(requests, feed.accepted(parsed), "term", "requested_at").where(
         F.col("snapshot_id").isNotNull())
-    asked = found.join(requests.select("request_id", "requested_at", F.col("direction").alias("_dir")),
-                       "request_id")
+    asked = found.drop("poll_ts").join(requests.select("request_id", F.col("direction").alias("_dir")), "request_id")
     trains = station_trains(parsed).drop("poll_ts", "station")
     candidates = asked.join(trains, "snapshot_id").withColumn("_group", F.col("request_id"))
     picked = ops.trains_by_direction(candidates, None, direction_col="_dir")

@@ -21,9 +21,10 @@ def clean_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The (year, line, station) rollup of the clean fact, checkpointed.
 
-    The rollup is bounded by years x lines x stations, so materialising it
-    is cheap, and every summary of a job then reads it instead of cleaning
-    the raw extracts again.
+    The landed rows are read once and summed under their landed names; the
+    names are cleaned on the sums.  Both rollups are bounded by years x lines x
+    stations, so materialising them is cheap.
     """
     ensure_checkpoint_dir(spark)
-    return ridership.rollup(clean_fact(spark, data_dir)).checkpoint(eager=True)
+    landed = ridership.landed_rollup(tables.ridership_raw(spark, data_dir)).checkpoint(eager=True)
+    return ridership.clean_rollup(landed).checkpoint(eager=True)

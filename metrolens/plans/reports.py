@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from metrolens import vocabulary as V
 from metrolens.functions.numbers import int_from_text
 from metrolens.operators import reports, ridership
-from metrolens.plans.arrivals import directions_catalogue
+from metrolens.plans.arrivals import directions_catalogue, station_board_documents
 from metrolens.plans.common import fact_rollup
 from metrolens.sources import tables
 
@@ -79,9 +79,23 @@ def station_profiles_supplied(spark: SparkSession, data_dir: str,
     return reports.station_profiles_supplied(station_profiles(spark, data_dir), sizes, network_count)
 
 
-def station_profile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_profile_documents(spark: SparkSession, data_dir: str, station: str | None = None) -> DataFrame:
+    """Profiles as JSON documents, of all stations or one; ranks count all stations either way."""
     roll = fact_rollup(spark, data_dir)
-    return reports.profile_documents(_profiles(roll), ridership.station_lines(roll))
+    profiles = _profiles(roll)
+    if station is not None:
+        profiles = profiles.where(F.col("sub_sta_nm") == station)
+    return reports.profile_documents(profiles, ridership.station_lines(roll))
+
+
+def station_page(spark: SparkSession, data_dir: str, station: str = V.INTERCHANGE_OVERRIDE,
+                 direction: str | None = None) -> DataFrame:
+    """What a traveller sees of one station: its profile, and its next trains for each or one direction."""
+    profile = station_profile_documents(spark, data_dir, station).select(
+        F.lit("profile").alias("section"), F.lit(None).cast("string").alias("direction"), "doc")
+    board = station_board_documents(spark, data_dir, station, direction).select(
+        F.lit("board").alias("section"), "direction", "doc")
+    return profile.unionByName(board)
 
 
 def profile_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.functions.numbers import int_from_text
-from metrolens.operators import cleaning, ridership
-from metrolens.operators.ordering import with_index
+from metrolens.operators import cleaning, daily, ridership
+from metrolens.operators.ordering import number_chunks, with_index
 from metrolens.plans.common import clean_fact, fact_rollup, out_path
-from metrolens.sources import sinks, tables
+from metrolens.sources import csv_extracts, sinks, tables
 
 
 def ridership_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +40,37 @@ def clean_ridership(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return sinks.store_table(fact, out_path(spark, data_dir, "clean_ridership", out_dir), ["year"])
 
 
+def clean_extracts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The clean fact straight from landed CSV files, whatever the order of their columns."""
+    return cleaning.clean_ridership(csv_extracts.read_extracts(spark, paths)).select(*cleaning.FACT_COLUMNS)
+
+
+def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = tables.ridership_raw(spark, data_dir)
+    fact = cleaning.clean_ridership(daily.without_revised(raw), names=cleaning.station_name_map(raw))
+    return daily.daily_boardings(fact)
+
+
+def unusual_days(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+    """Days on which a station's boardings were far from usual: closures, events, faulty counts."""
+    return daily.unusual_days(_daily(spark, data_dir), factor)
+
+
+def boarding_forecast(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
+    """A year's daily boardings per station as forecast from the years before, beside the actual ones."""
+    return daily.boarding_forecast(_daily(spark, data_dir), str(year))
+
+
+def in_source_order(fact: DataFrame) -> DataFrame:
+    """Adds the fact's contiguous idx: by file, then row number, counted in ranges of a million row numbers."""
+    ranges = fact.withColumn("_range", F.shiftright("line_no", 20))
+    return number_chunks(ranges, ["extract_file", "_range"], F.col("line_no"), "idx").drop("_range")
+
+
 def fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The keyed fact table: contiguous idx in source order, stored (replaced on rerun)."""
-    fact = clean_fact(spark, data_dir)
-    indexed = with_index(fact, [F.col("extract_file").asc(), F.col("line_no").asc()], "idx", "long")
-    table = indexed.select("idx", "use_dt", "line_num", "sub_sta_nm",
-                           "ride_pasgr_num", "alight_pasgr_num", "work_dt")
+    table = in_source_order(clean_fact(spark, data_dir)).select(
+        "idx", "use_dt", "line_num", "sub_sta_nm", "ride_pasgr_num", "alight_pasgr_num", "work_dt")
     return sinks.store_table(table, out_path(spark, data_dir, "all_result", out_dir))
 
 

@@ -14,6 +14,7 @@ from metrolens.operators import cleaning, ridership
 from metrolens.operators.ordering import with_index
 from metrolens.plans.arrivals import directions_catalogue
 from metrolens.plans.common import clean_fact, fact_rollup, out_path
+from metrolens.plans.ridership import in_source_order
 from metrolens.session import ensure_checkpoint_dir
 from metrolens.sources import sinks, tables
 
@@ -90,7 +91,7 @@ def build_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     fact = sinks.store_table(clean_fact(spark, data_dir).select(*cleaning.FACT_COLUMNS),
                              path("clean_ridership"), ["year"])
     roll = ridership.rollup(fact).checkpoint(eager=True)
-    indexed = with_index(fact, [F.col("extract_file").asc(), F.col("line_no").asc()], "idx", "long")
+    indexed = in_source_order(fact)
     sizes = tables.line_sizes(spark, data_dir).select("line_num", int_from_text(F.col("line_cnt")).alias("line_cnt"))
     built = {
         "all_result": indexed.select("idx", "use_dt", "line_num", "sub_sta_nm", "ride_pasgr_num",

@@ -36,6 +36,9 @@ ARRIVAL_STATUS = {
     "99": "운행중",
 }
 
+#: Status code of a train that has arrived.
+ARRIVED_CODE = "1"
+
 # Express marker inside a train's line text, and the class shown for local trains.
 EXPRESS_MARKER = "(급행)"
 LOCAL_CLASS = "일반"
