@@ -35,7 +35,7 @@ SLACK = 5
 #: Edge-disjoint spanning forests that the first pass takes from a band's members.
 FORESTS = 2
 #: Factor by which the forests of each further pass grow.
-FOREST_GROWTH = 3
+FOREST_GROWTH = 16
 
 _PRINT = "doc_id long, n_shingles long, digest binary, registers binary"
 _SET = "doc_id long, shingles binary"
@@ -79,6 +79,7 @@ def _components(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent:
     busy = bands.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     members = kept(bands.join(busy, ["band", "key"]).select("band", "key", "n", "doc_id"))
     placed = members.withColumn("component_id", F.col("doc_id")).withColumn("block", _block())
+    components = docs.sparkSession.createDataFrame([], "node long, component_id long")
     tried = links = None
     forests = FORESTS
     while True:
@@ -93,7 +94,8 @@ def _components(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent:
         done = links is not None and chosen.where("a is null").isEmpty()
         links = found if links is None else links.unionByName(found)
         tried = pairs if tried is None else tried.unionByName(pairs)
-        components = connected(links)
+        if not found.isEmpty():
+            components = connected(links)
         if done:
             return components
         placed = _unsettled(members, components)
