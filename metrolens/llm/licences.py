@@ -5,11 +5,13 @@ paragraph, with a class of its own for text that is no notice.  It is trained
 on the notices below, whole, cut and set into other words, and on paragraphs
 of the corpus.  A prediction counts if its chance, scaled on held-back
 examples, is high enough and the paragraph shares enough of its n-grams with a
-notice of that family.
+notice of that family.  Notices of other licences, those that reserve all
+rights and those whose family is not clear are reported as family "unknown".
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +23,9 @@ from pyspark.sql import functions as F
 from metrolens.llm.features import ngram_buckets
 from metrolens.llm.words import ALPHANUMERIC, Slab, find_words, slabs
 
-#: Typical notices of each family; a version number may stand in them or not.
+#: The family of notices that belong to no other one.
+UNKNOWN = "unknown"
+#: Typical notices of each family; a version number may stand in them or not, and a star stands for any name.
 NOTICES = {
     "apache": ["Licensed under the Apache License, Version 2.0.",
                "You may not use this file except in compliance with the Apache License."],
@@ -42,10 +46,17 @@ NOTICES = {
     "mit": ["Released under the MIT License.", "Licensed under the MIT license.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."],
+    UNKNOWN: ["All rights reserved.", "Copyright (c) 2020 * All rights reserved.", "Alle Rechte vorbehalten.",
+              "Tous droits réservés.", "Todos los derechos reservados.", "Licensed under the * License.",
+              "Released under the * License.", "This work is licensed under the * Public License.",
+              "Distributed under the terms of the * License."],
 }
 FAMILIES = sorted(NOTICES)
 BITS = 18
 ORDERS = (1, 2, 3)
+#: Words that a paragraph may be a notice by, in the languages of the notices.
+SPEAKS_OF_RIGHTS = ("li[cz]en[csz]|copyright|©|permission|gpl|cc0|public domain|redistribut"
+                    "|rights|reserved|rechte|vorbehalten|droits|derechos")
 #: Corpus paragraphs that stand for text without a notice in training.
 SAMPLE_PARAGRAPHS = 1200
 #: Examples made from each notice.
@@ -84,7 +95,7 @@ def fit_licences(docs: DataFrame) -> LicenceModel:
     """
     first = F.split(F.col("text").cast("string"), "\n")
     sample = (docs.select("doc_id", F.element_at(first, F.lit(-1)).alias("text"))
-              .where("length(text) between 1 and 2000 and text not rlike '(?i)licen[sc]|copyright|permission|gpl|cc0'")
+              .where(F.length("text").between(1, 2000) & ~F.col("text").rlike(f"(?i){SPEAKS_OF_RIGHTS}"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PARAGRAPHS).select("text").toArrow())
     return train(sample.column("text").to_pylist())
 
@@ -100,6 +111,7 @@ def train(other: list[str]) -> LicenceModel:
             words = notice.split()
             for variant in range(VARIANTS):
                 kept = [w for w in words if variant < 10 or draw.random() > 0.08]
+                kept = [n for w in kept for n in (draw.choice(corpus, draw.integers(1, 4)) if w == "*" else [w])]
                 around = [str(w) for w in draw.choice(corpus, draw.integers(0, 6))] if variant % 2 else []
                 texts.append(" ".join(around + kept))
                 classes.append(family)
@@ -107,6 +119,10 @@ def train(other: list[str]) -> LicenceModel:
                     loose = [str(w) for w in draw.choice(common, 3)] + [str(w) for w in draw.choice(corpus, 12)]
                     texts.append(" ".join(loose))
                     classes.append(len(FAMILIES))
+                    if FAMILIES[family] == UNKNOWN:  # nor is the wording around a licence that is not named
+                        plain = [w for w in kept if not re.search(SPEAKS_OF_RIGHTS, w, re.IGNORECASE)]
+                        texts.append(" ".join(plain + [str(w) for w in draw.choice(corpus, 4)]))
+                        classes.append(len(FAMILIES))
     slab = next(slabs(pa.array(texts, pa.string()), size=1 << 40))
     words = find_words(slab, ALPHANUMERIC)
     bucket, row = ngram_buckets(words, words.owner, ORDERS, BITS)
@@ -150,7 +166,7 @@ def _paragraphs(slab: Slab) -> tuple[Slab, np.ndarray, np.ndarray]:
 
 
 def _scan(model: LicenceModel):
-    none = len(FAMILIES)
+    none, unknown = len(FAMILIES), FAMILIES.index(UNKNOWN)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,16 +186,19 @@ def _scan(model: LicenceModel):
                 scores = np.add.reduceat(model.weights[columns], begins) + model.bias
                 chances = _softmax(scores * model.scale)
                 family = chances[:, :none].argmax(1)
-                likely = np.flatnonzero(chances[np.arange(len(seen)), family] >= CHANCE)
+                chance = chances[np.arange(len(seen)), family]
+                unclear = (chance < CHANCE) | (family == unknown)
+                family[unclear], chance[unclear] = unknown, 1 - chances[unclear, none]
+                likely = np.flatnonzero(chance >= CHANCE)
                 found = []
                 for at in likely:
                     a, b = parts.offsets[seen[at]], parts.offsets[seen[at] + 1]
                     grams = set(_grams(parts.data[a:b].tobytes().decode(errors="replace")))
                     shared = max((len(grams & t) / max(1, min(len(t), len(grams)))
-                                  for f, t in model.templates if f == family[at]), default=0)
+                                  for f, t in model.templates if family[at] in (f, unknown)), default=0)
                     if shared >= SHARED:
                         found.append((slab.first + text[seen[at]], number[seen[at]], FAMILIES[family[at]],
-                                      float(chances[at, family[at]]), shared))
+                                      float(chance[at]), shared))
                 if found:
                     document, *columns = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(document)),

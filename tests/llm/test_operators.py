@@ -183,6 +183,14 @@ def test_licence_notices():
     assert [(r["doc_id"], r["paragraph"], r["family"]) for r in found] == [(5, 1, "mit"), (5, 3, "cc-by-nc")]
 
 
+def test_notices_of_no_known_family(spark):
+    draw = random.Random(6)
+    notices = ["All rights reserved.", "Released under the Boost Software License, version 1.0."]
+    docs = documents(spark, [prose(draw, 12) for _ in range(300)] + notices * 20 + ["He has rights under the old law."])
+    found = licences.licence_notices(docs, licences.fit_licences(docs)).collect()
+    assert sorted((r["doc_id"], r["family"]) for r in found) == [(i, "unknown") for i in range(300, 340)]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).where("doc_id < 0")
     assert near_duplicates(docs).count() == without_repeats(docs).count() == pack(docs).count() == 0
