@@ -6,9 +6,11 @@ neighbouring registers make a band, and documents that share a band are
 compared: first by the Jaccard estimate of their registers, corrected for
 registers that agree by chance, then on their full shingle sets.
 
-Copies with equal shingle sets are one node from the start, and a band's
-members give only the edges of their best spanning forests.  Members that these
-leave in different groups are compared further, until no close pair is left.
+Copies with equal shingle sets are one node from the start.  A first pass
+compares a band's members within blocks and confirms only the edges of their
+best spanning forests.  A second one compares every pair of members that is
+still apart, block by block, so that no link is lost and no task holds more
+than two blocks of a band.
 """
 
 from __future__ import annotations
@@ -32,14 +34,13 @@ BAND = 4
 BLOCK = 512
 #: Standard errors by which an estimate may fall short of the threshold before a pair is dropped.
 SLACK = 5
-#: Edge-disjoint spanning forests that the first pass takes from a band's members.
-FORESTS = 2
-#: Factor by which the forests of each further pass grow.
-FOREST_GROWTH = 16
+#: Ways to deal the bands' members into blocks in the first pass; two of them chain the blocks together.
+DEALS = 2
 
 _PRINT = "doc_id long, n_shingles long, digest binary, registers binary"
 _SET = "doc_id long, shingles binary"
 _PAIR = "a long, b long"
+_CELL = ["band", "key", "i", "j"]
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -68,68 +69,59 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def _components(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Maps each near-duplicate node to the smallest node that confirmed links reach.
-
-    Passes go on, each with more forests over the bands that still span several
-    components, until a pass has compared every pair between components.
-    """
+    """Maps each near-duplicate node to the smallest node that confirmed links reach."""
     bands = nodes.select("doc_id", F.posexplode(F.expr(
         f"transform(sequence(0, {BUCKETS // BAND - 1}), i -> substring(registers, i * {2 * BAND} + 1, {2 * BAND}))",
     )).alias("band", "key"))
     busy = bands.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     members = kept(bands.join(busy, ["band", "key"]).select("band", "key", "n", "doc_id"))
-    placed = members.withColumn("component_id", F.col("doc_id")).withColumn("block", _block())
-    components = docs.sparkSession.createDataFrame([], "node long, component_id long")
-    tried = links = None
-    forests = FORESTS
-    while True:
-        rows = (placed.join(nodes.select("doc_id", "registers", "n_shingles"), "doc_id")
-                .repartition("band", "key", "block").sortWithinPartitions("band", "key", "block"))
-        chosen = kept(rows.mapInArrow(_candidates(forests, percent / 100), _PAIR).distinct())
-        pairs = chosen.where("a is not null")
-        if tried is not None:
-            pairs = kept(pairs.join(tried, ["a", "b"], "left_anti"))
-        found = kept(_confirmed(docs, pairs, shingle_words, percent))
-        # The first pass compares large bands within their blocks only, so a second one always follows.
-        done = links is not None and chosen.where("a is null").isEmpty()
-        links = found if links is None else links.unionByName(found)
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        if not found.isEmpty():
-            components = connected(links)
-        if done:
-            return components
-        placed = _unsettled(members, components)
-        forests *= FOREST_GROWTH
-
-
-def _block() -> F.Column:
-    return F.expr(f"pmod(xxhash64(doc_id, band), ceil(n / {BLOCK}))")
-
-
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of the bands that still span several components.
-
-    The members outside a band's largest component meet all of its blocks, so
-    that splitting a large band loses no pair between components.
+    sketches = nodes.select("doc_id", "registers", "n_shingles")
+    keys = ["band", "key", "block"]
+    blocks = (members.withColumn("block", F.expr(f"pmod(xxhash64(doc_id, band % {DEALS}), ceil(n / {BLOCK}))"))
+              .join(sketches, "doc_id").repartition(*keys).sortWithinPartitions(*keys))
+    pairs = kept(blocks.mapInArrow(_forests(percent / 100), _PAIR).distinct())
+    links = kept(_confirmed(docs, pairs, shingle_words, percent))
+    apart = (_cells(members, connected(links), sketches).repartition(*_CELL).sortWithinPartitions(*_CELL))
+    close = kept(apart.mapInArrow(
+        _close_members(percent / 100), "band int, key binary, i long, j long, doc_id long, component_id long"))
+    if close.isEmpty():
+        return connected(links)
+    cells = (close.join(_sets(docs, close.select("doc_id"), shingle_words), "doc_id")
+             .repartition(*_CELL).sortWithinPartitions(*_CELL))
+    return connected(links.unionByName(kept(cells.mapInArrow(_linked(percent), _PAIR))))
+
+
+def _cells(members: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Members of the bands that span several components, for each pair of blocks (i, j) that they belong to.
+
+    Members of a band's largest component have blocks of their own, which are
+    not compared with each other; any other two members meet in one cell.
     """
-    sizes = components.groupBy("component_id").agg(F.count("*").alias("size"))
-    named = components.join(sizes, "component_id").withColumnRenamed("node", "doc_id")
-    placed = members.join(named, "doc_id", "left").withColumns({
-        "component_id": F.coalesce("component_id", "doc_id"), "size": F.coalesce("size", F.lit(1))})
-    largest = placed.groupBy("band", "key").agg(
-        F.max(F.struct("size", "component_id")).alias("top"), F.min("component_id").alias("low"),
-        F.max("component_id").alias("high")).where("low <> high").select("band", "key", "top.component_id")
-    return (placed.join(largest.withColumnRenamed("component_id", "main"), ["band", "key"])
-            .withColumn("block", F.explode(F.when(F.col("component_id") == F.col("main"), F.array(_block()))
-                                           .otherwise(F.expr(f"sequence(0, ceil(n / {BLOCK}) - 1)"))))
-            .select("band", "key", "block", "doc_id", "component_id"))
+    placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component_id", F.coalesce("component_id", "doc_id"))
+    largest = (placed.groupBy("band", "key", "component_id").agg(F.count("*").alias("size"), F.first("n").alias("n"))
+               .groupBy("band", "key").agg(F.max(F.struct("size", "component_id")).alias("top"), F.first("n").alias("n"))
+               .where("top.size < n")
+               .select("band", "key", F.col("top.component_id").alias("main"),
+                       F.ceil((F.col("n") - F.col("top.size")) / BLOCK).alias("outer"),
+                       F.ceil(F.col("top.size") / BLOCK).alias("inner")))
+    return (placed.drop("n").join(largest, ["band", "key"]).join(sketches, "doc_id")
+            .withColumn("own", F.expr("if(component_id = main, outer + pmod(xxhash64(doc_id), inner), "
+                                      "pmod(xxhash64(doc_id), outer))"))
+            .withColumn("other", F.explode(F.expr("sequence(0, if(component_id = main, outer, outer + inner) - 1)")))
+            .select("band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own",
+                    "doc_id", "component_id", "registers", "n_shingles"))
+
+
+def _sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """The full shingle sets of the wanted documents."""
+    return kept(docs.join(wanted.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                .mapInArrow(_shingle_sets(shingle_words), _SET))
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = kept(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                .mapInArrow(_shingle_sets(shingle_words), _SET))
+    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), shingle_words)
     return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
             .mapInArrow(_overlapping(percent), _PAIR))
 
@@ -186,19 +178,31 @@ def registers(hashes: np.ndarray, runs: np.ndarray) -> np.ndarray:
 _DETOURS = np.argsort(np.random.default_rng(11).random((BUCKETS, BUCKETS)), axis=1)
 
 
-def similarities(sketches: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Jaccard estimates of all pairs of a block, corrected for chance agreement of registers."""
-    agree = np.empty((len(sketches), len(sketches)), np.float32)
-    step = max(1, (1 << 22) // (len(sketches) * BUCKETS))
+def similarities(sketches: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    """Jaccard estimates of all pairs of two blocks, corrected for chance agreement of registers."""
+    agree = np.empty((len(sketches), len(others)), np.float32)
+    step = max(1, (1 << 22) // (len(others) * BUCKETS))
     for at in range(0, len(sketches), step):
-        agree[at:at + step] = (sketches[at:at + step, None] == sketches[None]).sum(-1, dtype=np.int16)
-    load = np.maximum(sizes, 1)[:, None] / BUCKETS
-    edges = np.exp(-load * 2.0 ** -np.arange(0, 40))
-    chance = np.diff(edges, axis=1, append=1)
-    chance = chance @ chance.T / (1 << MANTISSA_BITS)
+        agree[at:at + step] = (sketches[at:at + step, None] == others[None]).sum(-1, dtype=np.int16)
+    chance = _chances(sizes) @ _chances(other_sizes).T / (1 << MANTISSA_BITS)
     return (agree / BUCKETS - chance) / (1 - chance)
 
 
+def _chances(sizes: np.ndarray) -> np.ndarray:
+    load = np.maximum(sizes, 1)[:, None] / BUCKETS
+    return np.diff(np.exp(-load * 2.0 ** -np.arange(0, 40)), axis=1, append=1)
+
+
+def _floor(similarity: float) -> float:
+    return similarity - SLACK * (similarity * (1 - similarity) / BUCKETS) ** 0.5
+
+
+def _differ(sizes: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
+    """Pairs of sets whose sizes differ so much that they can't overlap enough, whatever the estimate says."""
+    least = np.minimum(sizes[:, None], others[None])
+    return least < similarity * (1 - 1e-9) * np.maximum(sizes[:, None], others[None])
+
+
 def best_forest(closeness: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
     """Edges of a maximum spanning forest over the pairs that reach the floor."""
     n = len(closeness)
@@ -249,41 +253,99 @@ def _shingle_sets(shingle_words: int):
     return run
 
 
-def _candidates(forests: int, similarity: float):
-    """Pairs to confirm; a pair of nulls tells that a block has more of them than the forests hold."""
-    floor = similarity - SLACK * (similarity * (1 - similarity) / BUCKETS) ** 0.5
+def _sketches(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("registers").to_pylist()), "<u2").reshape(-1, BUCKETS)
+
+
+def _forests(similarity: float):
+    """The edges of each block's best spanning forest.
 
+    Equal estimates are ordered by a hash of the pair, so that bands with the same members choose the same edges.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, "band", "key", "block"):
-            ids = table.column("doc_id").to_numpy()
-            component = table.column("component_id").to_numpy()
-            sizes = table.column("n_shingles").to_numpy()
-            sketches = np.frombuffer(b"".join(table.column("registers").to_pylist()), "<u2").reshape(-1, BUCKETS)
-            found: list[tuple[np.ndarray, np.ndarray]] = []
-            more = False
+            ids, sizes = (table.column(c).to_numpy() for c in ("doc_id", "n_shingles"))
+            sketches = _sketches(table)
             for a, b in zip(starts[:-1], starts[1:], strict=True):
                 if b - a < 2:
                     continue
-                close = similarities(sketches[a:b], sizes[a:b])
-                # Sets of such different sizes can't overlap enough, whatever the estimate says.
-                close[sizes[a:b, None] < similarity * (1 - 1e-9) * sizes[None, a:b]] = -1
-                close = np.minimum(close, close.T)
-                same = component[a:b, None] == component[None, a:b]
-                close[same] = 2  # joined already, so the forest spends no edge between components on them
-                for _ in range(forests):
-                    left, right = best_forest(close, floor)
-                    fresh = ~same[left, right]
-                    left, right = left[fresh], right[fresh]
-                    if not len(left):
-                        break
-                    close[left, right] = close[right, left] = -1
-                    found.append((ids[a:b][left], ids[a:b][right]))
-                more = more or bool((close[~same] >= floor).any())
-            if more:
-                yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 2, ["a", "b"])
-            if found:
-                ends = np.sort(np.stack([np.concatenate(x) for x in zip(*found, strict=True)]), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
+                close = similarities(sketches[a:b], sizes[a:b], sketches[a:b], sizes[a:b])
+                names = mix(ids[a:b].astype(np.uint64))
+                close += mix(names[:, None] ^ names[None]) / 2.0**64 * 1e-3
+                close[_differ(sizes[a:b], sizes[a:b], similarity)] = -1
+                left, right = best_forest(close, _floor(similarity))
+                if len(left):
+                    ends = np.sort(np.stack([ids[a:b][left], ids[a:b][right]]), axis=0)
+                    yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
+    return run
+
+
+def _close_members(similarity: float):
+    """The members of each cell that have a close partner there in another component.
+
+    A pair counts only in the first band that it shares.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_groups(batches, *_CELL):
+            sizes, component, own, i, j, band = (
+                table.column(c).to_numpy() for c in ("n_shingles", "component_id", "own", "i", "j", "band"))
+            sketches = _sketches(table)
+            keys = sketches.view("<u8")
+            wanted = np.zeros(len(sizes), bool)
+            for a, b in zip(starts[:-1], starts[1:], strict=True):
+                left, right = a + np.flatnonzero(own[a:b] == i[a]), a + np.flatnonzero(own[a:b] == j[a])
+                if not len(left) or not len(right) or b - a < 2:
+                    continue
+                close = similarities(sketches[left], sizes[left], sketches[right], sizes[right]) >= _floor(similarity)
+                close &= component[left][:, None] != component[right][None]
+                close &= ~_differ(sizes[left], sizes[right], similarity)
+                x, y = np.nonzero(close)
+                for at in range(0, len(x), 1 << 16):
+                    p, q = left[x[at:at + (1 << 16)]], right[y[at:at + (1 << 16)]]
+                    first = ~(keys[p, :band[a]] == keys[q, :band[a]]).any(1)
+                    wanted[p[first]] = wanted[q[first]] = True
+            if wanted.any():
+                chosen = table.select([*_CELL, "doc_id", "component_id"]).filter(pa.array(wanted))
+                yield from chosen.to_batches()
+    return run
+
+
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    number = np.cumsum(shared) - 1
+    owner, place = owner[shared[place]], number[place[shared[place]]]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    common = np.diag([float(len(s)) for s in sets]).astype(np.float32)
+    both = np.zeros_like(common)
+    width = 4096
+    for at in range(0, int(shared.sum()), width):
+        a, b = np.searchsorted(place, [at, at + width])
+        held = np.zeros((len(sets), width), np.float32)
+        held[owner[a:b], place[a:b] - at] = 1
+        both += held @ held.T
+    np.fill_diagonal(both, 0)
+    return common + both
+
+
+def _linked(percent: int):
+    """Links between components that the full shingle sets of a cell confirm, as spanning forests."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_groups(batches, *_CELL):
+            for a, b in zip(starts[:-1], starts[1:], strict=True):
+                part = table.slice(a, b - a)
+                ids, component = (part.column(c).to_numpy() for c in ("doc_id", "component_id"))
+                sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in part.column("shingles")]
+                common = common_counts(sets).astype(np.float64)
+                sizes = np.diag(common)
+                linked = 100 * common >= percent * (sizes[:, None] + sizes[None] - common)
+                linked &= component[:, None] != component[None]
+                left, right = best_forest(np.where(linked, 1.0, -1.0), 0)
+                if len(left):
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[right])], ["a", "b"])
     return run
 
 

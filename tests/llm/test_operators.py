@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from metrolens.llm import archives, licences, personal_data, quality, toxicity
+from metrolens.llm import near_duplicates as near_duplicates_module
 from metrolens.llm.contamination import benchmark_hits
 from metrolens.llm.groups import connected, shared_folder
 from metrolens.llm.near_duplicates import near_duplicates
@@ -58,6 +59,37 @@ def test_near_duplicates(spark, texts):
         (len(s), r) for s, r in zip(sets, root, strict=True)]
 
 
+def test_near_duplicates_in_large_families(spark, monkeypatch):
+    """Families of texts that share much, most of them too little to link, in bands of many blocks."""
+    monkeypatch.setattr("metrolens.llm.near_duplicates.BLOCK", 8)
+    draw = random.Random(8)
+    texts = []
+    for _ in range(3):
+        base = [f"w{draw.randrange(10**6)}" for _ in range(200)]
+        for _ in range(60):
+            words = base.copy()
+            for at in draw.sample(range(200), draw.choice([2, 8, 18, 24])):
+                words[at] = f"x{draw.randrange(10**6)}"
+            texts.append(" ".join(words))
+    test_near_duplicates(spark, texts)
+
+
+def test_cells_bound_their_members_and_hold_each_pair_once(spark):
+    members = spark.range(3000).selectExpr("1 as band", "binary('k') as key", "3000L as n", "id as doc_id")
+    components = spark.range(1500).selectExpr("id as node", "0L as component_id")
+    sketches = spark.range(3000).selectExpr("id as doc_id", "binary('r') as registers", "9L as n_shingles")
+    cells = {}
+    for row in near_duplicates_module._cells(members, components, sketches).collect():
+        cells.setdefault((row["i"], row["j"]), {}).setdefault(row["own"], []).append(row["doc_id"])
+    assert max(len(ids) for own in cells.values() for ids in own.values()) < 1.3 * near_duplicates_module.BLOCK
+    met = np.zeros((3000, 3000), int)
+    for (i, j), own in cells.items():
+        met[np.ix_(own[i], own[j])] += 1
+        if i != j:
+            met[np.ix_(own[j], own[i])] += 1
+    assert (met[1500:] == 1).all() and (met[:1500, :1500] == 0).all()
+
+
 def test_connected_finds_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (5, 5), (None, 3)], "a long, b long")
     found = {r["node"]: r["component_id"] for r in connected(links).collect()}
