@@ -117,10 +117,10 @@ def json_object(entries: Column) -> Column:
     """JSON object text from an array of (k, v) structs, in array order.
 
     Written as text rather than through a map so that key order is kept and
-    a repeated or missing key never fails the row.
+    a repeated or missing key never fails the row; a missing key is "null".
     """
     def member(e: Column) -> Column:
-        key_json = F.regexp_extract(F.to_json(F.struct(F.coalesce(e["k"], F.lit("")).alias("k"))),
+        key_json = F.regexp_extract(F.to_json(F.struct(F.coalesce(e["k"], F.lit("null")).alias("k"))),
                                     r'^\{"k":(.*)\}$', 1)
         return F.concat(key_json, F.lit(":"), F.to_json(e["v"], {"ignoreNullFields": "false"}))
 

@@ -148,7 +148,8 @@ def station_profiles_supplied(profiles: DataFrame, sizes: DataFrame,
     lines = profiles.where(F.col("scope") != V.ALL_LABEL).drop("peer_count").join(
         sizes.select(F.col("line_num").alias("scope"), F.col("line_cnt").cast("long").alias("peer_count")),
         "scope")
-    cols = ["sub_sta_nm", "scope", "peer_count", "ride_rank", "ride_value", "alight_rank", "alight_value"]
+    cols = ["sub_sta_nm", "scope", "peer_count", "ride_rank", "ride_value", "ride_label", "alight_rank",
+            "alight_value", "alight_label"]
     return overall.select(*cols).unionByName(lines.select(*cols))
 
 

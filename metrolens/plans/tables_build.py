@@ -68,14 +68,17 @@ def upsert(stored: DataFrame, delta: DataFrame, key: list[str]) -> DataFrame:
 
 def fact_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the revision files' rows to the clean fact as an upsert on
-    (day, line, station) and store the result.  Each run starts from the
-    extracts as they are now, so newly landed rows are in it."""
+    (day, line, station) and store the result as a new version, which readers
+    find through ``sinks.current_version`` once it is complete.  Each run starts
+    from the extracts as they are now, so newly landed rows are in it."""
     ensure_checkpoint_dir(spark)
     fact = clean_fact(spark, data_dir).select(*UPSERT_COLUMNS)
     is_revision = F.col("extract_file").endswith(REVISION_SUFFIX)
     # Revision rows are a small share of the fact; materialise them once.
     base, delta = fact.where(~is_revision), fact.where(is_revision).checkpoint(eager=True)
-    return sinks.store_table(upsert(base, delta, UPSERT_KEY), out_path(spark, data_dir, "fact_upserted", out_dir))
+    merged = upsert(base, delta, UPSERT_KEY)
+    version = sinks.store_version(merged, out_path(spark, data_dir, "fact_upserted", out_dir))
+    return sinks.read_table(spark, version, merged.schema)
 
 
 def build_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -61,6 +61,23 @@ def test_extracts_of_two_layouts(spark, scratch_dir):
     assert clean == {1: "나루(구청)", 2: "나루 "}
 
 
+def test_extracts_with_line_ends_in_fields_and_many_columns(spark, scratch_dir):
+    from metrolens.sources.csv_extracts import read_extracts
+
+    more = [f"x{i}" for i in range(150)]
+    with open(os.path.join(scratch_dir, "wide.csv"), "w", encoding="utf-8", newline="") as out:
+        out.write(",".join([*more, "use_dt", "line_num", "sub_sta_nm", "ride_pasgr_num", "alight_pasgr_num",
+                            "work_dt"]) + "\n")
+        for day in ("20160101", "20160102"):
+            out.write(",".join(["1"] * 150 + [day, "2호선", '"가람\n(구청)"', "7", "8", ""]) + "\n")
+    with open(os.path.join(scratch_dir, "short.csv"), "w", encoding="utf-8") as out:
+        out.write("use_dt,line_num,sub_sta_nm,ride_pasgr_num,alight_pasgr_num,work_dt\n20160103,2호선,나루\n")
+    rows = sorted(map(tuple, read_extracts(spark, scratch_dir).collect()))
+    assert rows == [("20160101", "2호선", "가람\n(구청)", "7", "8", None, "wide.csv", 1),
+                    ("20160102", "2호선", "가람\n(구청)", "7", "8", None, "wide.csv", 2),
+                    ("20160103", "2호선", "나루", None, None, None, "short.csv", 1)]
+
+
 def test_streamed_totals_take_copies_once_and_follow_renamings(spark, scratch_dir):
     raw = golden.ridership_raw(spark)
     landed, totals = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "totals")

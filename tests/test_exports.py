@@ -3,9 +3,11 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from metrolens.plans import ridership, tables_build
+from metrolens.sources import sinks
 
 
 def test_station_lines_export_has_bom_and_round_trips(spark, data_root, scratch_dir):
@@ -42,6 +44,21 @@ def test_upsert_rerun_changes_nothing(spark, data_root, scratch_dir):
     assert any(r["extract_file"].endswith("_rev.csv") for r in first)
 
 
+def test_upsert_that_fails_leaves_the_last_version(spark, data_root, scratch_dir):
+    merged = tables_build.fact_upsert(spark, os.path.join(data_root, "sf0.001"), scratch_dir)
+    table = os.path.join(scratch_dir, "fact_upserted")
+
+    def stored():
+        return sorted(sinks.current_version(spark, table, merged.schema).collect(), key=str)
+
+    before = stored()
+    assert before and before == sorted(merged.collect(), key=str)
+    broken = merged.withColumn("work_dt", F.when(F.col("line_no") > 3, F.raise_error(F.lit("lost"))).cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        sinks.store_version(broken, table)
+    assert stored() == before
+
+
 def test_upsert_takes_in_extracts_that_landed_since(spark, data_root, scratch_dir):
     raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "ridership_raw.parquet"))
     data_dir = os.path.join(scratch_dir, "data")

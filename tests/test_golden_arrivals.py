@@ -61,6 +61,14 @@ def test_board_document_order(parsed):
     assert doc["1002"]["barvlDt2"] == 90 and doc["1001"]["btrainSttus"] is None
 
 
+def test_board_document_of_train_without_number(spark):
+    import json
+    records = [(0, None, "동행 - 가방면", None, "60", "99", "2021-07-24 00:00:00.0")]
+    parsed = feed.parse_snapshots(golden.snapshots(spark, [
+        (3, golden.POLL, golden.STATION, golden.POLL, golden.body(records))])).where("snapshot_id <> 2")
+    assert [list(json.loads(r["doc"])) for r in ops.board_documents(board(parsed)).collect()] == [["null"]]
+
+
 def test_rejects_and_empty(spark):
     t = datetime(2021, 7, 24, 1, 0, 0)
     # Made-up bodies: an error response, truncated text, no body and an empty list.

@@ -99,6 +99,18 @@ def test_profile(roll):
     assert got == {"전체": (6, 400, 2, 300, 3), "1호선": (2, 200, 2, 50, 2), "경의중앙선": (1, 200, 1, 250, 1)}
 
 
+def test_supplied_profile(spark, roll):
+    profiles = reports.station_profiles(
+        ridership.station_ranking(roll, "ride"), ridership.station_ranking(roll, "alight"),
+        ridership.line_station_ranking(roll, "ride"), ridership.line_station_ranking(roll, "alight"),
+        ridership.station_counts(roll))
+    sizes = spark.createDataFrame([("1호선", 98), ("9호선", 3)], "line_num string, line_cnt int")
+    got = reports.station_profiles_supplied(profiles, sizes).where(F.col("sub_sta_nm") == "청량리")
+    assert got.columns == profiles.columns
+    assert sorted(map(tuple, got.collect())) == [
+        ("청량리", "1호선", 98, 2, 200, "200건", 2, 50, "50건"), ("청량리", "전체", 519, 2, 400, "400건", 3, 300, "300건")]
+
+
 def test_share_rounding(spark):
     df = spark.createDataFrame([(1, 8), (1, 16), (5, 40), (0, 7), (1, 0)], "v long, t long")
     got = [r[0] for r in df.select(reports.share_tenths(F.col("v"), F.col("t"))).collect()]
