@@ -45,6 +45,12 @@ def received_ts(recptn: Column) -> Column:
     return recptn.try_cast("timestamp_ntz")
 
 
+def report_ts(recptn: Column) -> Column:
+    """As ``received_ts``, but null for text that isn't a whole date and time."""
+    whole = recptn.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z")
+    return F.when(whole, received_ts(recptn))
+
+
 def _micros_of_day(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.date_trunc("DAY", ts), ts)
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def year_of(day_text: Column) -> Column:
@@ -29,3 +33,15 @@ def split_list(text: Column) -> Column:
 def join_list(items: Column) -> Column:
     """An array to a comma-joined list without blanks."""
     return F.array_join(items, ",")
+
+
+@F.pandas_udf(T.StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Text in Unicode's composed form.  Spark has no such function; use it on distinct names."""
+    return text.map(lambda t: t if t is None else unicodedata.normalize("NFC", t))
+
+
+@F.pandas_udf(T.StringType())
+def letters(text: pd.Series) -> pd.Series:
+    """Lower-case letters without spaces, each Hangul syllable taken apart.  Use it on distinct names."""
+    return text.map(lambda t: t if t is None else unicodedata.normalize("NFD", t.lower()).replace(" ", ""))

@@ -5,6 +5,8 @@ per-response windows below never gather more than one response."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -205,13 +207,12 @@ def eta_accuracy(records: DataFrame, hours: int = 12) -> DataFrame:
     ``hours`` before it; errors are positive for late trains.
     """
     reports = records.select("statnNm", "btrainNo", "arvlCd", "barvlDt", "recptnDt").distinct()
-    stamp = F.when(F.col("recptnDt").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"),
-                   A.received_ts(F.col("recptnDt")))
     arrived = F.coalesce(F.col("arvlCd") == V.ARRIVED_CODE, F.lit(False))
     wait = F.when(F.col("barvlDt").rlike(r"^[0-9]+\z"), F.col("barvlDt").try_cast("double"))
     events = reports.select(
         "statnNm", "btrainNo", arrived.alias("_arrived"), wait.alias("_wait"),
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), stamp).alias("_at"),
+        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"),
+                         A.report_ts(F.col("recptnDt"))).alias("_at"),
     ).where(F.col("statnNm").isNotNull() & F.col("btrainNo").isNotNull() & F.col("_at").isNotNull()
             & (F.col("_arrived") | (F.col("_wait") > 0)))
     # Backwards in time, the next arrival is the running maximum of negated arrival times.
@@ -223,3 +224,36 @@ def eta_accuracy(records: DataFrame, hours: int = 12) -> DataFrame:
     return found.where(~F.col("_arrived")).groupBy("statnNm").agg(
         F.count(F.lit(1)).alias("predictions"), F.count(error).alias("checked"),
         F.avg(error).alias("mean_error_s"), F.avg(F.abs(error)).alias("mean_abs_error_s"))
+
+
+def train_calls(records: DataFrame, codes: Sequence[str] = V.CALLING_CODES, *extra: Column) -> DataFrame:
+    """Distinct (btrainNo, statnNm, at) at which trains stood at a station, by the feed's status codes.
+
+    Records without a train, a station or a readable time are left out;
+    ``extra`` columns, none of them null, come along and count as well.
+    """
+    calls = records.where(F.col("arvlCd").isin(list(codes))).select(
+        "btrainNo", "statnNm", A.report_ts(F.col("recptnDt")).alias("at"), *extra)
+    return calls.dropna().distinct()
+
+
+def headway_percentiles(records: DataFrame, day_starts: int = 4) -> DataFrame:
+    """Waits between trains per station, direction and hour: how many, their median and ninth decile.
+
+    A service day begins at the hour ``day_starts``, so the nightly pause is no
+    wait, and a window holds one day of one station's direction.  A percentile
+    is an actual wait; it comes from counts of equal waits, which combine
+    before the shuffle.
+    """
+    direction = direction_of(F.col("trainLineNm")).alias("direction")
+    arrivals = train_calls(records, [V.ARRIVED_CODE], direction).withColumn(
+        "_day", F.to_date(F.col("at") - F.expr(f"interval {day_starts} hours")))
+    before = Window.partitionBy("statnNm", "direction", "_day").orderBy("at", "btrainNo")
+    last = F.lag(F.struct("at", "btrainNo")).over(before)
+    waits = arrivals.withColumn("_last", last).where(F.col("_last.btrainNo") != F.col("btrainNo"))
+    wait = F.timestamp_diff("MICROSECOND", F.col("_last.at"), F.col("at")) / F.lit(1e6)
+    return (waits.select("statnNm", "direction", F.hour("at").alias("hour"), wait.alias("_wait"))
+            .groupBy("statnNm", "direction", "hour").agg(
+                F.count(F.lit(1)).alias("headways"),
+                F.expr("percentile_disc(0.5) within group (order by _wait)").alias("p50_s"),
+                F.expr("percentile_disc(0.9) within group (order by _wait)").alias("p90_s")))

@@ -202,19 +202,24 @@ def substrings(text: Column, sizes: list[int]) -> Column:
         lambda size: F.transform(F.sequence(F.lit(1), n - size + 1), lambda i: F.substring(text, i, size))))
 
 
-def station_search(requests: DataFrame, names: DataFrame) -> DataFrame:
-    """Stations whose lower-cased name contains the lower-cased search term.
+def name_matches(asked: DataFrame, names: DataFrame) -> DataFrame:
+    """``asked`` joined with every station whose lower-cased name contains ``_needle``.
 
     Each name is indexed by its substrings of the lengths that occur among
-    the terms, so the search is an equi-join on the term instead of a
-    comparison of every request with every station.
+    the needles, so the search is an equi-join instead of a comparison of every
+    request with every station.
     """
-    asked = requests_for(requests, "search").where(F.length("term") >= 1).select(
-        "request_id", "term", simple_lower(F.col("term")).alias("_needle"))
     sizes = [row[0] for row in asked.select(F.length("_needle")).distinct().collect()]
     index = names.where(F.length("sub_sta_nm") >= 1).select(
         "sub_sta_nm", F.explode(F.array_distinct(substrings(simple_lower(F.col("sub_sta_nm")), sizes))).alias("_needle"))
-    return asked.join(index, "_needle").select("request_id", "term", "sub_sta_nm")
+    return asked.join(index, "_needle")
+
+
+def station_search(requests: DataFrame, names: DataFrame) -> DataFrame:
+    """Stations whose lower-cased name contains the lower-cased search term."""
+    asked = requests_for(requests, "search").where(F.length("term") >= 1).select(
+        "request_id", "term", simple_lower(F.col("term")).alias("_needle"))
+    return name_matches(asked, names).select("request_id", "term", "sub_sta_nm")
 
 
 def direction_requests(requests: DataFrame, directions: DataFrame) -> DataFrame:

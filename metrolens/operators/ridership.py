@@ -32,6 +32,15 @@ def landed_rollup(raw: DataFrame) -> DataFrame:
     return rollup(typed_ridership(raw.drop("work_dt")))
 
 
+def sums_by_file(raw: DataFrame) -> DataFrame:
+    """The landed rollup of each extract file on its own."""
+    typed = typed_ridership(raw.drop("work_dt"))
+    return typed.groupBy("extract_file", "year", "line_num", "sub_sta_nm").agg(
+        F.sum("ride_pasgr_num").alias("ride"), F.sum("alight_pasgr_num").alias("alight"),
+        F.count(F.lit(1)).alias("rows"), F.min("line_no").alias("_line")).select(
+        "*", F.struct("extract_file", F.col("_line").alias("line_no")).alias("first_seen")).drop("_line")
+
+
 def clean_rollup(landed: DataFrame, years: Iterable[str] = V.FACT_YEARS) -> DataFrame:
     """The clean fact's rollup from one or more landed rollups.
 

@@ -143,6 +143,11 @@ def eta_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.eta_accuracy(arrival_records(spark, data_dir))
 
 
+def headway_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long passengers wait between trains, per station, direction and hour."""
+    return ops.headway_percentiles(arrival_records(spark, data_dir))
+
+
 def board_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer logged board requests from the newest response at request time."""
     parsed = parsed_snapshots(spark, data_dir)

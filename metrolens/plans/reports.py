@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from metrolens import vocabulary as V
 from metrolens.functions.numbers import int_from_text
-from metrolens.operators import reports, ridership
+from metrolens.operators import reports, ridership, stations
 from metrolens.plans.arrivals import directions_catalogue, station_board_documents
 from metrolens.plans.common import fact_rollup
 from metrolens.sources import tables
@@ -112,6 +112,11 @@ def station_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.station_search(tables.user_requests(spark, data_dir), names)
 
 
+def station_search_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest station names for travellers whose typed name matches no station."""
+    return stations.search_with_typos(tables.user_requests(spark, data_dir), station_names(spark, data_dir))
+
+
 def direction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.direction_requests(tables.user_requests(spark, data_dir), directions_catalogue(spark, data_dir))
 

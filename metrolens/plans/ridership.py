@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metrolens import vocabulary as V
 from metrolens.functions.numbers import int_from_text
-from metrolens.operators import cleaning, daily, ridership
+from metrolens.operators import cleaning, daily, ridership, stations
+from metrolens.operators.arrivals import train_calls
 from metrolens.operators.ordering import number_chunks, with_index
+from metrolens.plans.arrivals import arrival_records
 from metrolens.plans.common import clean_fact, fact_rollup, out_path
 from metrolens.sources import csv_extracts, sinks, tables
 
@@ -45,10 +48,14 @@ def clean_extracts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return cleaning.clean_ridership(csv_extracts.read_extracts(spark, paths)).select(*cleaning.FACT_COLUMNS)
 
 
-def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def _revised_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean fact in which revisions replace the rows that they re-issue."""
     raw = tables.ridership_raw(spark, data_dir)
-    fact = cleaning.clean_ridership(daily.without_revised(raw), names=cleaning.station_name_map(raw))
-    return daily.daily_boardings(fact)
+    return cleaning.clean_ridership(daily.without_revised(raw), names=cleaning.station_name_map(raw))
+
+
+def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.daily_boardings(_revised_fact(spark, data_dir))
 
 
 def unusual_days(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
@@ -61,6 +68,26 @@ def boarding_forecast(spark: SparkSession, data_dir: str, year: int = 2019) -> D
     return daily.boarding_forecast(_daily(spark, data_dir), str(year))
 
 
+def closure_periods(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
+    """When stations were closed or their boardings shifted for good, as periods with start, end and level."""
+    return daily.closure_periods(_daily(spark, data_dir), penalty)
+
+
+def boardings_per_train(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    """Each station's daily boardings against the trains that call there, to show where trains are too few."""
+    return daily.boardings_per_train(_daily(spark, data_dir), train_calls(arrival_records(spark, data_dir)), str(year))
+
+
+def similar_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each station the five with the most similar week, so that planners compare like with like."""
+    return stations.similar_stations(stations.station_weeks(_revised_fact(spark, data_dir)))
+
+
+def fewest_changes(spark: SparkSession, data_dir: str, start: str = V.INTERCHANGE_OVERRIDE) -> DataFrame:
+    """How to reach every other station from ``start`` with the fewest changes of line."""
+    return stations.fewest_changes(fact_rollup(spark, data_dir), start)
+
+
 def in_source_order(fact: DataFrame) -> DataFrame:
     """Adds the fact's contiguous idx: by file, then row number, counted in ranges of a million row numbers."""
     ranges = fact.withColumn("_range", F.shiftright("line_no", 20))

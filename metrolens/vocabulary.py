@@ -39,6 +39,9 @@ ARRIVAL_STATUS = {
 #: Status code of a train that has arrived.
 ARRIVED_CODE = "1"
 
+#: Status codes of a train at a station: entering, arrived, departed.
+CALLING_CODES = ("0", "1", "2")
+
 # Express marker inside a train's line text, and the class shown for local trains.
 EXPRESS_MARKER = "(급행)"
 LOCAL_CLASS = "일반"
