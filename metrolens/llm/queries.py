@@ -16,6 +16,7 @@ from metrolens.llm import (
     quality,
     repeated_passages,
     toxicity,
+    whitening,
 )
 from metrolens.llm.groups import shared_folder
 
@@ -100,3 +101,15 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.col("n_bytes") - F.octet_length("rest")
     return found.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"),
                         runs.cast("long").alias("n_spans"), F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All finite embeddings on their 32 leading principal components, each of unit variance.
+
+    Entries count in steps of 1/64, shifted above zero.  The deviation is null where it doesn't fit into 64 bits.
+    """
+    finite = "embedding is not null and forall(embedding, c -> c is not null and abs(c) < double('infinity'))"
+    steps = F.expr("transform(embedding, c -> floor(64 * cast(c as double)) + 1000000)")
+    rows = _table(spark, data_dir, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
+    found = whitening.whiten(rows, components=32)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
