@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from metrolens.llm import (
     near_vectors,
     packing,
     personal_data,
+    pieces,
     quality,
     repeated_passages,
     toxicity,
@@ -113,3 +116,18 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _table(spark, data_dir, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
     found = whitening.whiten(rows, components=32)
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def piece_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as token ids and back: how many ids, and digests of the ids and of the decoded text.
+
+    ``tokenizer_dir`` holds the model file; the environment names it by default.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = pieces.encode(_table(spark, data_dir, "documents"), model)
+    return pieces.decode(encoded, model).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
