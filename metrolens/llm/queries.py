@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrolens.llm import (
@@ -15,6 +15,7 @@ from metrolens.llm import (
     near_vectors,
     packing,
     personal_data,
+    phrases,
     pieces,
     quality,
     repeated_passages,
@@ -131,3 +132,11 @@ def piece_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str, first: int = 2000) -> DataFrame:
+    """Each language's first 2,000 phrases whose words stand together more than apart."""
+    found = phrases.phrases(_table(spark, data_dir, "documents"))
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    return found.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= first).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
