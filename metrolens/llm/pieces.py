@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import codecs
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import groupby
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,20 @@ REMEMBERED = 1 << 19
 codecs.register_error("each byte", lambda error: ("�" * (error.end - error.start), error.end))
 
 
+class _Words(dict):
+    """Words met before, each with its token ids as packed 32-bit numbers."""
+
+    def __init__(self, pieces: Pieces) -> None:
+        super().__init__()
+        self.pieces = pieces
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[word] = array("i", self.pieces.encode_word(word)).tobytes()
+        return found
+
+
 class Pieces:
     """A BPE model's pieces in the order in which they merge, single characters first.
 
@@ -75,7 +91,6 @@ class Pieces:
         # Words can be encoded apart if a space only ever begins a piece.
         apart = not any(SPACE in text.lstrip(SPACE) for text in self.texts)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)")
-        self.known: dict[str, tuple[int, ...]] = {}
 
     def _last_merge(self, place: int) -> tuple[int, int] | None:
         """The two pieces that merge last into a piece; None for a single character."""
@@ -120,6 +135,19 @@ class Pieces:
         """Answers of ``apart`` for pairs met before; they are few, and bounded by the pairs of pieces."""
         return {}
 
+    @cached_property
+    def known(self) -> _Words:
+        return _Words(self)
+
+    @cached_property
+    def surface(self) -> pa.Array:
+        """The bytes of each piece; control tokens have none."""
+        return pa.array(self.surfaces, pa.binary())
+
+    @cached_property
+    def silent(self) -> np.ndarray:
+        return np.array([not surface for surface in self.surfaces])
+
     def encode_word(self, word: str) -> tuple[int, ...]:
         """Token ids of a text whose spaces are marked."""
         if word in self.order:
@@ -148,27 +176,20 @@ class Pieces:
                 at -= len(self.texts[place])
         return tuple(reversed(tokens))
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a text, the end id last."""
-        tokens: list[int] = []
-        if text:
-            known = self.known
-            for word in self.words.findall(SPACE + text.replace(" ", SPACE)):
-                found = known.get(word)
-                if found is None:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    found = known[word] = self.encode_word(word)
-                tokens += found
-        tokens.append(self.end)
-        return tokens
-
-    def decode(self, tokens: list[int]) -> str:
+        words = self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        return np.append(np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32), np.int32(self.end))
+
+    def decode(self, tokens: np.ndarray) -> str:
         """The text of token ids, without the space that encoding puts first."""
-        # Bytes on either side of a control token, which has no surface, don't make up a character.
-        runs = [list(run) for seen, run in groupby(tokens, lambda token: bool(self.surfaces[token])) if seen]
-        text = "".join(b"".join(map(self.surfaces.__getitem__, run)).decode("utf-8", "each byte") for run in runs)
-        return text[bool(runs) and runs[0][0] in self.spaced:]
+        silent = self.silent[tokens]
+        # Bytes on either side of a control token don't make up a character.
+        cuts = np.concatenate([[0], np.flatnonzero(silent), [len(tokens)]]).astype(np.int32)
+        runs = pc.binary_join(pa.ListArray.from_arrays(cuts, self.surface.take(pa.array(tokens))), b"")
+        text = "".join(run.decode("utf-8", "each byte") for run in runs.to_pylist())
+        heard = tokens[~silent][:1]
+        return text[bool(len(heard)) and int(heard[0]) in self.spaced:]
 
 
 def encode(texts: DataFrame, model: bytes) -> DataFrame:
@@ -185,8 +206,9 @@ def encode(texts: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 text = batch.column("text")[row].as_py()
+                tokens = pieces.encode(text or "")
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(row, 1), pa.array([pieces.encode(text or "")], pa.list_(pa.int32()))],
+                    batch.column("doc_id").slice(row, 1), pa.ListArray.from_arrays([0, len(tokens)], pa.array(tokens))],
                     ["doc_id", "tokens"])
 
     texts = texts.select("doc_id", F.col("text").cast("string"))
@@ -203,7 +225,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = shared.value
         for batch in batches:
-            texts = [None if not row.is_valid else pieces.decode(row.values.to_pylist()) for row in batch.column("tokens")]
+            texts = [pieces.decode(row.values.to_numpy()) if row.is_valid else None for row in batch.column("tokens")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "tokens", "text"])
 
     encoded = encoded.select("doc_id", F.col("tokens").cast("array<int>").alias("tokens"))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -40,14 +41,14 @@ def test_mixed_characters_and_pieces(model, library):
     texts += [" " * n for n in range(70)] + ["", "▁", "<0x41></s>", "a" * 5000 + " " * 3000 + "ab" * 5000]
     for text in texts:
         ids = library.encode(text, add_eos=True)
-        assert own.encode(text) == ids and own.decode(ids) == library.decode(ids), text
+        assert own.encode(text).tolist() == ids and own.decode(np.array(ids)) == library.decode(ids), text
 
 
 def test_any_ids_decode_alike(model, library):
     own, rng = pieces.Pieces(model), random.Random(5)
     for _ in range(5000):
         ids = rng.choices([0, 1, 2, 35, 229, 264, 28705, rng.randrange(3, 259), rng.randrange(32000)], k=rng.randrange(8))
-        assert own.decode(ids) == library.decode(ids), ids
+        assert own.decode(np.array(ids, int)) == library.decode(ids), ids
 
 
 def test_odd_rows(spark, model):
