@@ -1,10 +1,11 @@
-"""Benchmark passages inside training documents, found with a positional inverted index.
-
-The index is split by document: each task lists, for the texts it reads, where
-every term of the benchmark stands.  A passage is looked up from its rarest
-term in that part of the corpus; the lists of its other terms, shifted by
-their distance in the passage, narrow the places down in order of rarity.
-Nothing is shuffled, and a passage with a term that is missing costs nothing.
+"""Benchmark passages inside training documents, found with a stored positional inverted index.
+
+The index is a table of slabs, about a megabyte of text each, that lists where
+every word of the slab stands.  A passage goes to the slabs that hold the word
+of it which is rarest in the whole corpus.  There the places of its words,
+shifted by their distance in the passage, are intersected, from the rarest to
+the most common.  Passages and postings meet in Spark's joins, so neither the
+benchmark nor the corpus has to fit into one task or the driver.
 """
 
 from __future__ import annotations
@@ -13,15 +14,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrolens.llm.words import ALPHANUMERIC, Slab, find_words, slabs, word_runs
-
-#: Bytes of benchmark text that are looked up in one pass; a larger benchmark takes several.
-PASS_BYTES = 8 << 20
+from metrolens.llm.groups import kept, stored
+from metrolens.llm.words import ALPHANUMERIC, find_words, slabs, word_runs
 
-_STATE = "spans array<long>, items array<string>, n_words long"
+#: Starting points that are checked at a time.
+STARTS = 1 << 20
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
@@ -35,103 +37,177 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, slop: in
     Returns one row for each document: doc_id, n_words, n_hit (words inside a
     match), spans (begin and end of each run of hit words, flat) and item_ids
     (distinct, as strings).  Null and empty texts and items match nothing;
-    items without an id hit words but are not listed.
+    items without an id hit words but are not listed.  Repeated documents and
+    items count like any other, and without items no word is hit.
     """
-    items = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = max(1, -(-size // PASS_BYTES))
-    found = docs.select("doc_id", F.col("text").cast("string"), F.expr("cast(array() as array<long>)").alias("spans"),
-                        F.expr("cast(array() as array<string>)").alias("items"), F.lit(0).cast("long").alias("n_words"))
-    kind = dict(found.dtypes)["doc_id"]
-    for at in range(passes):
-        part = items if passes == 1 else items.where(F.expr(f"pmod(xxhash64(item_id, text), {passes})") == at)
-        last = at == passes - 1
-        found = found.mapInArrow(_look_up(Passages(part.toArrow(), window), slop, last),
-                                 f"doc_id {kind}, " + "text string, " * (not last) + _STATE)
-    hit = F.expr("aggregate(sequence(1, int(size(spans) / 2)), 0L, "
-                 "(n, i) -> n + spans[2 * i - 1] - spans[2 * i - 2])")
-    return found.select("doc_id", "n_words", F.when(F.size("spans") > 0, hit).otherwise(0).cast("long").alias("n_hit"),
-                        "spans", F.array_sort(F.array_distinct("items")).alias("item_ids"))
-
-
-class Passages:
-    """The distinct windows of a set of items as rows of term numbers."""
-
-    def __init__(self, items: pa.Table, window: int) -> None:
-        items = items.combine_chunks()
-        names = items.column("item_id").to_pylist()
-        found: dict[bytes, set[str]] = {}
-        for slab in slabs(pa.array(items.column("text").to_pylist(), pa.string())):
-            words = find_words(slab, ALPHANUMERIC)
-            runs = word_runs(words, slab.last - slab.first)
-            for text, (a, b) in enumerate(zip(runs[:-1], runs[1:], strict=True)):
-                for start in range(a, max(b - window, min(a, b - 1)) + 1):
-                    key = words.hash[start:min(b, start + window)].tobytes()
-                    found.setdefault(key, set()).add(names[slab.first + text])
-        self.items = [sorted(x for x in ids if x is not None) for ids in found.values()]
-        self.length = np.array([len(key) // 8 for key in found], np.int64)
-        self.terms = np.unique(np.frombuffer(b"".join(found), np.uint64))
-        self.rows = np.full((len(found), window), len(self.terms), np.int64)
-        for row, key in enumerate(found):
-            self.rows[row, :len(key) // 8] = np.searchsorted(self.terms, np.frombuffer(key, np.uint64))
-
-    def find(self, term_at: np.ndarray, owner: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
-        """Windows that occur and the word at which they begin; ``term_at`` has -1 for other words."""
-        known = np.flatnonzero(term_at >= 0)
-        postings = known[np.argsort(term_at[known], kind="stable")]
-        counts = np.bincount(term_at[known], minlength=len(self.terms) + 1)
-        begins = np.cumsum(counts) - counts
-        counts[-1] = np.iinfo(np.int64).max  # stands for places after the end of a short window
-        alive = np.flatnonzero(counts[self.rows].min(1) > 0) if len(self.rows) else np.zeros(0, np.int64)
-        by_rarity = np.argsort(counts[self.rows[alive]], axis=1, kind="stable")
-        rarest = self.rows[alive, by_rarity[:, 0]]
-        times = counts[rarest]
-        which = np.repeat(np.arange(len(alive)), times)
-        place = np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times)
-        start = postings[begins[rarest[which]] + place] - by_rarity[which, 0]
-        fits = (start >= 0) & (start + self.length[alive[which]] <= len(term_at))
-        which, start = which[fits], start[fits]
-        fits = owner[start] == owner[start + self.length[alive[which]] - 1]
-        which, start = which[fits], start[fits]
-        for rank in range(1, self.rows.shape[1]):
-            offset = by_rarity[which, rank]
-            wanted = self.rows[alive[which], offset]
-            fits = wanted == len(self.terms)
-            for off in range(-slop, slop + 1):
-                at = np.clip(start + offset + off, 0, len(term_at) - 1)
-                fits |= (term_at[at] == wanted) & (owner[at] == owner[start])
-            which, start = which[fits], start[fits]
-        return alive[which], start
-
-
-def _look_up(passages: Passages, slop: int, last: bool):
-    def one(slab: Slab, batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, texts = find_words(slab, ALPHANUMERIC), slab.last - slab.first
-        runs = word_runs(words, texts)
-        spans, items = batch.column("spans").to_pylist(), batch.column("items").to_pylist()
-        if len(passages.terms) and len(words.hash):
-            place = np.minimum(np.searchsorted(passages.terms, words.hash), len(passages.terms) - 1)
-            term_at = np.where(passages.terms[place] == words.hash, place, -1)
-            window, start = passages.find(term_at, words.owner, slop)
-            for text in np.unique(words.owner[start]):
-                own = words.owner[start] == text
-                first = start[own] - runs[text]
-                both = [*zip(spans[text][::2], spans[text][1::2], strict=True),
-                        *zip(first.tolist(), (first + passages.length[window[own]]).tolist(), strict=True)]
-                spans[text] = _merged(both)
-                items[text] = sorted({*items[text], *(x for w in np.unique(window[own]) for x in passages.items[w])})
-        columns = {"doc_id": batch.column("doc_id")} | ({} if last else {"text": batch.column("text")}) | {
-            "spans": pa.array(spans, pa.list_(pa.int64())), "items": pa.array(items, pa.list_(pa.string())),
-            "n_words": pa.array(np.diff(runs), pa.int64())}
-        return pa.RecordBatch.from_pydict(columns)
-
+    items = items.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    passages = kept(items.mapInArrow(_passages(window), "item_id string, passage array<long>").distinct())
+    with stored(postings(docs)) as index:
+        found = kept(_matches(index, passages, slop))
+        texts = index.select("slab", F.posexplode(F.arrays_zip("docs", "n_words")).alias("place", "_text"))
+        place = ["slab", "place"]
+        spans = (found.groupBy(place).agg(F.collect_set(F.struct("begin", "end")).alias("matches"))
+                 .mapInArrow(_merge, "slab long, place int, spans array<long>, n_hit long"))
+        names = (found.select(*place, "passage").join(passages.where("item_id is not null"), "passage")
+                 .groupBy(place).agg(F.array_sort(F.collect_set("item_id")).alias("item_ids")))
+        return kept(texts.join(spans.join(names, place, "left"), place, "left").select(
+            F.col("_text.docs").alias("doc_id"), F.col("_text.n_words").alias("n_words"),
+            F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+            F.coalesce("spans", F.expr("cast(array() as array<long>)")).alias("spans"),
+            F.coalesce("item_ids", F.expr("cast(array() as array<string>)")).alias("item_ids")))
+
+
+def postings(docs: DataFrame) -> DataFrame:
+    """The positional index of all words, one row for each slab of texts.
+
+    ``docs`` and ``n_words`` list the slab's texts.  ``terms`` are hashes of its
+    distinct words, ``times`` how often each occurs, and ``places`` their
+    places, counted in words through the slab, term by term.  Slabs are
+    numbered as they are read, so store the table before it is used twice.
+    """
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
+        _postings, f"slab long, docs array<{dict(docs.dtypes)['doc_id']}>, n_words array<long>, "
+                   "terms array<long>, times array<int>, places binary")
+
+
+def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for slab in slabs(batch.column("text")):
+            words, texts = find_words(slab, ALPHANUMERIC), slab.last - slab.first
+            order = np.argsort(words.hash, kind="stable")
+            terms, times = np.unique(words.hash, return_counts=True)
+            lists = [batch.column("doc_id").slice(slab.first, texts), pa.array(np.diff(word_runs(words, texts))),
+                     pa.array(terms.view(np.int64)), pa.array(times.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([number]), *(pa.ListArray.from_arrays([0, len(values)], values) for values in lists),
+                pa.array([order.astype(np.int32).tobytes()], pa.binary())],
+                ["slab", "docs", "n_words", "terms", "times", "places"])
+            number += 1
+
+
+def _passages(window: int):
+    """Word hashes of every window of the items."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for slab in slabs(batch.column("text")):
-                yield one(slab, batch.slice(slab.first, slab.last - slab.first))
+                words = find_words(slab, ALPHANUMERIC)
+                runs = word_runs(words, slab.last - slab.first)
+                size = np.minimum(np.diff(runs), window)
+                count = np.where(size > 0, np.diff(runs) - size + 1, 0)
+                text = np.repeat(np.arange(len(count)), count)
+                start = runs[text] + np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+                ends = np.cumsum(size[text])
+                word = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size[text], size[text])
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("item_id").take(pa.array(slab.first + text)),
+                    pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(words.hash[word].view(np.int64)))],
+                    ["item_id", "passage"])
     return run
 
 
+def _matches(index: DataFrame, passages: DataFrame, slop: int) -> DataFrame:
+    """Every occurrence of a passage: slab, place of the text in it, first word in the text, the word after the last."""
+    asked = passages.select("passage", F.explode(F.array_distinct("passage")).alias("term")).distinct()
+    listed = index.select("slab", F.explode(F.arrays_zip("terms", "times")).alias("_term")).select(
+        "slab", F.col("_term.terms").alias("term"), F.col("_term.times").alias("times"))
+    held = kept(listed.join(asked.select("term").distinct(), "term", "left_semi"))
+    common = held.groupBy("term").agg(F.sum("times").alias("times"))
+    rarest = (asked.join(common, "term", "left").groupBy("passage")
+              .agg(F.min(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "term")).alias("_rarest"))
+              .where("_rarest.times > 0").select("passage", "_rarest.term"))
+    wanted = rarest.join(held, "term").select("slab", "passage")
+    rows = index.drop("docs").unionByName(wanted, allowMissingColumns=True)
+    return (rows.repartition("slab").sortWithinPartitions("slab", F.col("passage").isNotNull())
+            .mapInArrow(_look_up(slop), "slab long, place int, begin long, end long, passage array<long>"))
+
+
+class Postings:
+    """One slab of the index, ready for look-ups."""
+
+    def __init__(self, n_words: np.ndarray, terms: np.ndarray, times: np.ndarray, places: np.ndarray) -> None:
+        self.begins = np.append(0, np.cumsum(n_words))
+        self.terms, self.times, self.places = terms, times.astype(np.int64), places
+        self.first = np.cumsum(self.times) - self.times
+        # A term's number and a place make up one key, and the keys are sorted.
+        self.size = len(places) + 1
+        self.keys = np.repeat(np.arange(len(terms)) * self.size, self.times) + places
+
+    def find(self, passages: pa.ListArray, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Occurrences of passages: the passage's row, the text, its first word and the word after its last."""
+        length = pc.list_value_length(passages).to_numpy()
+        words = passages.flatten().to_numpy().view(np.uint64)
+        place = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
+        inside = np.arange(length.max()) < length[:, None]
+        terms = np.full(inside.shape, -1)
+        terms[inside] = np.where(self.terms[place] == words, place, -2)
+        alive = np.flatnonzero((terms > -2).all(1))
+        times = np.where(terms[alive] < 0, np.iinfo(np.int64).max, self.times[terms[alive]])
+        order = np.argsort(times, axis=1, kind="stable")
+        # Passages go in parts, so that their starting points fit into memory.
+        part = np.cumsum(times.min(1, initial=STARTS)) * (2 * slop + 1) // STARTS
+        for rows in np.split(np.arange(len(alive)), np.flatnonzero(np.diff(part)) + 1):
+            if len(rows):
+                yield self._intersect(terms, length, alive[rows], order[rows], slop)
+
+    def _intersect(self, terms: np.ndarray, length: np.ndarray, rows: np.ndarray, order: np.ndarray,
+                   slop: int) -> tuple[np.ndarray, ...]:
+        rarest = terms[rows, order[:, 0]]
+        times = self.times[rarest]
+        which = np.repeat(np.arange(len(rows)), times)
+        listed = np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times)
+        start = self.places[self.first[rarest[which]] + listed].astype(np.int64) - order[which, 0]
+        if slop:
+            near = start[:, None] + np.arange(-slop, slop + 1)
+            which, start = np.unique(np.stack([np.repeat(which, near.shape[1]), near.ravel()]), axis=1)
+        which, start = which[start >= 0], start[start >= 0]
+        text = np.searchsorted(self.begins, start, "right") - 1
+        text = np.minimum(text, len(self.begins) - 2)
+        fits = start + length[rows[which]] <= self.begins[text + 1]
+        for rank in range(0 if slop else 1, terms.shape[1] + 1):
+            which, start, text = which[fits], start[fits], text[fits]
+            if rank == terms.shape[1]:
+                break
+            offset = order[which, rank]
+            term = terms[rows[which], offset]
+            low = np.maximum(start + offset - slop, self.begins[text])
+            high = np.minimum(start + offset + slop, self.begins[text + 1] - 1)
+            fits = (term < 0) | (np.searchsorted(self.keys, term * self.size + high, "right")
+                                 > np.searchsorted(self.keys, term * self.size + low))
+        begin = start - self.begins[text]
+        return rows[which], text, begin, begin + length[rows[which]]
+
+
+def _look_up(slop: int):
+    """Looks up passages in the slab whose postings come before them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            passages = batch.column("passage")
+            heads = np.flatnonzero(passages.is_null().to_numpy(zero_copy_only=False)).tolist()
+            for head, end in zip([-1, *heads], [*heads, batch.num_rows], strict=True):
+                if head >= 0:
+                    n_words, terms, times = (batch.column(c)[head].values.to_numpy() for c in ("n_words", "terms", "times"))
+                    held = Postings(n_words, terms.view(np.uint64), times,
+                                    np.frombuffer(batch.column("places")[head].as_py(), np.int32))
+                wanted = passages.slice(head + 1, end - head - 1)
+                if len(wanted) and held is not None:
+                    slab = batch.column("slab")[end - 1].as_py()
+                    for row, text, begin, stop in held.find(wanted, slop):
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array(np.full(len(row), slab)), pa.array(text.astype(np.int32)), pa.array(begin),
+                            pa.array(stop), wanted.take(pa.array(row))], ["slab", "place", "begin", "end", "passage"])
+    return run
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        spans = [_merged([(m["begin"], m["end"]) for m in row]) for row in batch.column("matches").to_pylist()]
+        yield pa.RecordBatch.from_arrays([
+            batch.column("slab"), batch.column("place"), pa.array(spans, pa.list_(pa.int64())),
+            pa.array([sum(s[1::2]) - sum(s[::2]) for s in spans], pa.int64())], ["slab", "place", "spans", "n_hit"])
+
+
 def _merged(spans: list[tuple[int, int]]) -> list[int]:
     """Sorted spans with touching ones joined, as a flat list."""
     out: list[int] = []
