@@ -19,7 +19,7 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.llm.groups import kept
@@ -36,16 +36,19 @@ _INDEX = "archive string, begin long, size long"
 
 
 def revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """For each page whose payload a page with a larger page_id repeats: page_id and refers_to, the largest such id.
+    """For each page whose payload a page with a larger page_id repeats: page_id, sha1, size and refers_to.
 
-    Payloads under ``min_bytes`` are left out.  A null page counts as empty.
+    refers_to is the largest such id.  Payloads under ``min_bytes`` are left out.  A null page counts as empty.
     """
-    html = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    facts = pages.select(F.col("page_id").cast("long"), F.sha1(html.cast("binary")).alias("sha1"),
-                         F.octet_length(html).alias("size")).where(F.col("size") >= min_bytes)
+    facts = pages.select(F.col("page_id").cast("long"), *_payload()).where(F.col("size") >= min_bytes)
     newest = facts.groupBy("sha1", "size").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
     return (facts.join(newest.where("n > 1").drop("n"), ["sha1", "size"]).where("page_id <> refers_to")
-            .select("page_id", "refers_to").distinct())
+            .select("page_id", "sha1", "size", "refers_to").distinct())
+
+
+def _payload() -> list[Column]:
+    html = F.coalesce(F.col("html").cast("string"), F.lit(""))
+    return [F.sha1(html.cast("binary")).alias("sha1"), F.octet_length(html).alias("size")]
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFrame:
@@ -55,10 +58,14 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     share.  Each attempt of a task writes files of its own name and only those
     of the attempt that counted are listed, so a lost executor leaves no record
     twice.  Beside each archive lies its index as text, one line for a record.
+    Pages with one id and payload are all written as responses if no larger id
+    repeats the payload.  An empty table gives an empty index.
     """
     seen = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    rows = rows.join(revisits(pages, min_bytes), "page_id", "left").select("page_id", "url", "html", "refers_to")
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"), *_payload())
+    # An id may stand at pages that differ, so a revisit is known by its payload too.
+    rows = rows.join(revisits(pages, min_bytes), ["page_id", "sha1", "size"], "left").select(
+        "page_id", "url", "html", "refers_to")
     streams = kept(rows.mapInArrow(_write(folder, seen), "archive string"))
     index = kept(streams.repartition(max(1, streams.count()), "archive").mapInArrow(_normalise(folder), _INDEX))
     for (archive,) in streams.toLocalIterator():  # the streams written above; the members now hold their records

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.llm.words import Words, mix
 
+#: Documents that are looked at for each text that a sample may hold.
+TRIED = 8
+_SHARES = 1 << 40
+
 
 def ngram_buckets(words: Words, owner: np.ndarray, orders: tuple[int, ...], bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket and owner of every n-gram of the given orders; n-grams stay inside one owner."""
@@ -24,6 +28,18 @@ def ngram_buckets(words: Words, owner: np.ndarray, orders: tuple[int, ...], bits
     return np.concatenate(found), np.concatenate(owners)
 
 
+def sampled_texts(docs: DataFrame, text: Column, usable: Column, rows: int) -> list[str]:
+    """Up to ``rows`` usable texts for training, the same ones on each run.
+
+    Documents are drawn by a hash of their id before their texts are looked at,
+    ``TRIED`` for each row, so what a task sends does not grow with the corpus.
+    """
+    share = min(_SHARES, TRIED * rows * _SHARES // max(1, docs.count()))
+    drawn = docs.where(F.expr(f"pmod(xxhash64(doc_id, 'draw'), {_SHARES})") < share)
+    found = drawn.select("doc_id", text.alias("text")).where(usable)
+    return found.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("text").toArrow().column("text").to_pylist()
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> pa.Table:
     """Text and label of at most ``rows`` labelled documents for training, the same ones on each run.
 

@@ -6,7 +6,8 @@ pattern takes, say without its country code.  So every token with a digit or
 an at sign is a node of a conditional random field: neighbours are linked, and
 so are distant tokens that are equal or end in the same digits.  Messages pass
 along both kinds of links until the labels of a document agree, and tokens
-labelled as personal data add spans to those of the patterns.
+labelled as personal data add spans to those of the patterns.  An added span
+has to look like its kind: a card number passes its check digit, say.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrolens.llm.features import sampled_texts
+
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
 #: Most documents that the field is fitted on, of those with a digit or an at sign.
@@ -79,6 +82,18 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def plausible(kind: int, text: str) -> bool:
+    """Whether a text without white space around it can be of a kind, in a wider form than the kind's pattern."""
+    digits = re.sub("[^0-9]", "", text)
+    if KINDS[kind] == "email":
+        return re.fullmatch(r"[^\s@]+@[^\s@]*\w", text) is not None
+    if KINDS[kind] == "ip":
+        return re.fullmatch(r"[0-9]{1,3}(\.[0-9]{1,3}){3}", text) is not None and all(int(p) <= 255 for p in text.split("."))
+    if KINDS[kind] == "card":
+        return re.fullmatch("[0-9 -]+", text) is not None and 14 <= len(digits) <= 19 and _luhn(digits)
+    return re.fullmatch(r"\+?[0-9 ()./-]+", text) is not None and TAIL <= len(digits) <= 15
+
+
 def _luhn(digits: str) -> bool:
     doubled = (sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
@@ -169,9 +184,7 @@ class Field:
 
 def fit_field(docs: DataFrame) -> Field:
     """Fits the field on up to ``SAMPLE_ROWS`` documents, with the patterns' matches as labels."""
-    sample = (docs.select("doc_id", F.col("text").cast("string")).where(F.col("text").rlike("[0-9@]"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).select("text").toArrow())
-    return train(sample.column("text").to_pylist())
+    return train(sampled_texts(docs, F.col("text").cast("string"), F.col("text").rlike("[0-9@]"), SAMPLE_ROWS))
 
 
 def train(texts: list[str]) -> Field:
@@ -213,13 +226,21 @@ def all_spans(text: str, field: Field) -> tuple[list[Span], list[Span]]:
     free = node_labels(graph, base) == OTHER
     label = np.where(free & (chances[:, :OTHER].max(1) >= CHANCE), chances[:, :OTHER].argmax(1), OTHER)
     linked = {tuple(x) for x in graph.beside.tolist()}
-    added: list[Span] = []
+    runs: list[list[int]] = []
     for node in np.flatnonzero(label != OTHER).tolist():
-        kind, start, end = int(label[node]), int(graph.start[node]), int(graph.end[node])
-        if added and added[-1].kind == kind and (node - 1, node) in linked and label[node - 1] == kind:
-            added[-1] = added[-1]._replace(end=end)
+        if runs and runs[-1][-1] == node - 1 and (node - 1, node) in linked and label[node - 1] == label[node]:
+            runs[-1].append(node)
         else:
-            added.append(Span(start, kind, end))
+            runs.append([node])
+    added: list[Span] = []
+    for run in runs:
+        # A number beside the real one may have taken its label.
+        for part in filter(None, (run, run[1:], run[:-1])):
+            kind, start, end = int(label[part[0]]), int(graph.start[part[0]]), int(graph.end[part[-1]])
+            if plausible(kind, text[start:end]):
+                opened = text[start - 1:start] == "(" and text.count(")", start, end) > text.count("(", start, end)
+                added.append(Span(start - opened, kind, end))
+                break
     return base, sorted(base + added)
 
 
@@ -228,7 +249,8 @@ def personal_data(docs: DataFrame, field: Field) -> DataFrame:
 
     Returns doc_id and two lists of (start, kind, end) in code points, end
     exclusive: ``base`` from the patterns, ``spans`` with those of the field
-    too.  Null and empty texts have none.
+    too.  Null and empty texts have none, repeated rows are read alike, and an
+    empty table gives no rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

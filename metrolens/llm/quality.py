@@ -47,8 +47,7 @@ class ByteNetwork:
 
     def pool(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's strongest answer in a text and the byte at which it begins."""
-        if len(data) < WIDTH:
-            data = np.concatenate([data, np.zeros(WIDTH - len(data), np.uint8)])
+        data = _padded(data)
         best, place = np.full(FILTERS, -np.inf, np.float32), np.zeros(FILTERS, np.int64)
         for begin in range(0, len(data) - WIDTH + 1, CHUNK * STRIDE):
             chunk = self.bytes[data[begin:begin + (CHUNK - 1) * STRIDE + WIDTH]]
@@ -67,13 +66,19 @@ class ByteNetwork:
         return float(1 / (1 + np.exp(-np.clip(np.maximum(pooled, 0) @ self.mixing + self.level[0], -60, 60))))
 
 
+def _padded(data: np.ndarray) -> np.ndarray:
+    """The text with zero bytes after it, so that the last filter position covers its last byte."""
+    return np.pad(data, (0, max(WIDTH - len(data), (WIDTH - len(data)) % STRIDE)))
+
+
 def repetition(data: np.ndarray) -> np.float32:
     """How far the bytes that equal those one fixed distance before them exceed half of 64 neighbours, in fours."""
     most = 0
     for lag in LAGS:
         same = np.packbits(data[lag:] == data[:-lag])
-        words = same[:len(same) // 8 * 8].view(np.uint64)
-        most = max(most, int(np.bitwise_count(words).max(initial=0)))
+        whole = len(same) // 8 * 8
+        last = int(np.bitwise_count(same[-8:]).sum())
+        most = max(most, last, int(np.bitwise_count(same[:whole].view(np.uint64)).max(initial=0)))
     return np.float32(max(0, most - 32) / 4)
 
 
@@ -117,8 +122,7 @@ def _add_slope(net: ByteNetwork, data: np.ndarray, good: float, slope: dict[str,
     slope["level"] += error
     back = error * (net.mixing * (pooled > 0))[:FILTERS]
     slope["floor"] += back
-    padded = np.concatenate([data, np.zeros(max(0, WIDTH - len(data)), np.uint8)])
-    under = padded[place[:, None] + np.arange(WIDTH)]
+    under = _padded(data)[place[:, None] + np.arange(WIDTH)]
     slope["filters"] += (net.bytes[under].reshape(FILTERS, -1) * back[:, None]).T
     np.add.at(slope["bytes"], under.ravel(), (net.filters.T * back[:, None]).reshape(-1, DEPTH))
 

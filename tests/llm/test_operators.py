@@ -179,13 +179,31 @@ def test_personal_data_patterns_and_links():
     assert [(personal_data.KINDS[s.kind], text[s.start:s.end]) for s in spans] == [
         ("phone", "+1 (843) 555-4223"), ("email", "joe@mail.example.com"), ("ip", "10.0.0.7"),
         ("card", "4111 1111 1111 1111")]
+    assert personal_data.all_spans("", personal_data.train([])) == ([], [])
+
+
+def test_field_finds_what_the_patterns_miss():
+    """Phone numbers that are repeated without their country code, among numbers that are none; all are made up."""
     draw = random.Random(1)
-    field = personal_data.train([
-        f"{prose(draw, 9)} +1 ({draw.randint(100, 999)}) 555-{draw.randint(1000, 9999)} {prose(draw, 5)} "
-        f"{draw.randint(1, 99)} {prose(draw, 3)}" for _ in range(300)])
-    base, spans = personal_data.all_spans("call +1 (843) 555-4223 now " + prose(draw, 30) + " or 555-4223 then 17", field)
-    assert len(base) == 1 and set(base) <= set(spans)
-    assert personal_data.all_spans("", field) == ([], [])
+
+    def text():
+        area, local = draw.randint(200, 999), f"{draw.randint(200, 999)}-{draw.randint(1000, 9999)}"
+        begin = (f"{prose(draw, 9)} call +1 ({area}) {local} or {draw.choice(WORDS)}@example.com from 10.{area % 256}.0.7, "
+                 f"card 4111111111111111 {prose(draw, 5)} or ")
+        again = f"({area}) {local}"
+        return begin + again + (f" {prose(draw, 5)}, order {draw.randint(10**15, 10**16 - 1)} of {draw.randint(1, 28)}-12-2020, "
+                                f"room {draw.randint(1, 99)}"), (len(begin), 3, len(begin) + len(again))
+
+    field = personal_data.train([text()[0] for _ in range(300)])
+    right = wrong = 0
+    for _ in range(300):
+        made, missed = text()
+        base, spans = personal_data.all_spans(made, field)
+        added = set(spans) - set(base)
+        assert set(base) <= set(spans) and missed not in base
+        right += missed in added
+        wrong += len(added - {missed})
+    assert right > 240 and not wrong
 
 
 def test_severity_grades_are_ordered_and_held_out_texts_are_told_apart():
@@ -215,6 +233,18 @@ def test_licence_notices():
     assert [(r["doc_id"], r["paragraph"], r["family"]) for r in found] == [(5, 1, "mit"), (5, 3, "cc-by-nc")]
 
 
+def test_wrapped_licence_notices():
+    draw = random.Random(6)
+    model = licences.train([prose(draw, 12) for _ in range(300)])
+    texts = [f"{prose(draw, 9)}\n# Permission is hereby granted,\n# free of charge, to any person\n# obtaining a copy\n"
+             f"{prose(draw, 9)}", "// SPDX-License-Identifier: MIT\n" + prose(draw, 9),
+             f"{prose(draw, 9)}\nReleased under the\nMIT License.", "Released under the MIT License.\nAll rights reserved."]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4], "text": texts})
+    found = [r for b in licences._scan(model)([batch]) for r in b.to_pylist()]
+    assert [(r["doc_id"], r["paragraph"], r["family"]) for r in found] == [
+        (1, 1, "mit"), (2, 0, "mit"), (3, 1, "mit"), (4, 0, "mit"), (4, 1, "unknown")]
+
+
 def test_notices_of_no_known_family(spark):
     draw = random.Random(6)
     notices = ["All rights reserved.", "Released under the Boost Software License, version 1.0."]
