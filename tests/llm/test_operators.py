@@ -186,15 +186,15 @@ def test_field_finds_what_the_patterns_miss():
     """Phone numbers that are repeated without their country code, among numbers that are none; all are made up."""
     draw = random.Random(1)
 
-    def text():
+    def text(again=True):
         area, local = draw.randint(200, 999), f"{draw.randint(200, 999)}-{draw.randint(1000, 9999)}"
         begin = (f"{prose(draw, 9)} call +1 ({area}) {local} or {draw.choice(WORDS)}@example.com from 10.{area % 256}.0.7, "
                  f"card 4111111111111111 {prose(draw, 5)} or ")
-        again = f"({area}) {local}"
+        again = f"({area}) {local}" if again else "none"
         return begin + again + (f" {prose(draw, 5)}, order {draw.randint(10**15, 10**16 - 1)} of {draw.randint(1, 28)}-12-2020, "
                                 f"room {draw.randint(1, 99)}"), (len(begin), 3, len(begin) + len(again))
 
-    field = personal_data.train([text()[0] for _ in range(300)])
+    field = personal_data.train([text(again=False)[0] for _ in range(300)])
     right = wrong = 0
     for _ in range(300):
         made, missed = text()
