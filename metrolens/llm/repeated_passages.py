@@ -11,6 +11,9 @@ Those short sequences are compared by backward extension on their transform:
 all intervals of suffixes with a common prefix are extended breadth-first, one
 symbol at a time, up to the length that stands for the least string.  Suffixes
 that still share an interval then begin strings that repeat.
+
+A core that very many texts hold is dealt over several tasks.  Each compares its
+own part, and the strings that are left are matched across the parts by hash.
 """
 
 from __future__ import annotations
@@ -27,9 +30,12 @@ from metrolens.llm.words import mix, prefix_hashes, slabs, span_hashes
 
 #: Ranges of starting points into which an anchor's surroundings are cut.
 RANGES = 8
+#: Occurrences of a core that one task compares.
+PART = 1 << 15
 _VALUES = np.random.default_rng(13).integers(1, 2**63, 256, np.uint64)
 _POSITION = np.uint64(0xFFFFFF)
-_SPANS = "unit long, begin long, end long"
+_PIECES = "core long, beside binary, before int, after int, unit long, begin long"
+_SPANS = "unit long, begin long, end long, core long, string long"
 
 
 class Shape:
@@ -52,7 +58,8 @@ def without_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
     Reads doc_id and text as UTF-8; strings don't cross documents, may overlap
     and are judged on the input.  Returns one row for each input row: doc_id,
     n_bytes, removed (begin and end of each maximal removed run, flat) and
-    rest, the remaining bytes.  Null and empty texts have no bytes.
+    rest, the remaining bytes.  Null and empty texts have no bytes.  A repeated
+    row repeats its strings, and an empty table gives no rows.
     """
     shape = Shape(least)
     texts = docs.select("doc_id", F.col("text").cast("string")).withColumn("unit", F.xxhash64("doc_id", "text"))
@@ -69,10 +76,17 @@ def without_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
                          (F.col("place") + least).alias("end"))
     unclear = (contexts.join(mixed, "anchor", "left_semi").groupBy("one.unit")
                .agg(F.collect_list("one.place").alias("places")))
-    pieces = (texts.join(unclear, "unit").select("unit", "text", "places")
-              .mapInArrow(_ranges(shape), "core long, beside binary, before int, after int, unit long, begin long"))
-    partly = (pieces.repartition("core").sortWithinPartitions("core", "beside", "before", "after")
-              .mapInArrow(_compare(shape), _SPANS))
+    with stored(texts.join(unclear, "unit").select("unit", "text", "places").mapInArrow(_ranges(shape), _PIECES)) as pieces:
+        parts = F.ceil(F.count("*") / PART).cast("int")
+        crowded = pieces.groupBy("core").agg(parts.alias("parts")).where("parts > 1")
+        dealt = pieces.join(crowded, "core", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn(
+            "part", F.expr("pmod(xxhash64(unit, begin), parts)"))
+        compared = kept(dealt.repartition("core", "part").sortWithinPartitions("core", "part", "beside", "before", "after")
+                        .mapInArrow(_compare(shape), _SPANS))
+    across = compared.where("string is not null").groupBy("core", "string").agg(F.count("*").alias("n")).where("n > 1")
+    partly = (compared.where("string is null").unionByName(
+        compared.where("unit is not null").join(across.drop("n"), ["core", "string"], "left_semi"))
+              .select("unit", "begin", "end"))
     spans = (whole.unionByName(partly).distinct().groupBy("unit")
              .agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
     kind = dict(docs.dtypes)["doc_id"]
@@ -187,12 +201,19 @@ def repeated_prefixes(text: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def strings_beside(beside: np.ndarray, core: np.ndarray, margin: int) -> np.ndarray:
+    """Hash of each string around a core, one column for each number of bytes before it."""
+    factors = np.random.default_rng(29).integers(1, 2**63, margin, np.uint64) * np.uint64(2) + np.uint64(1)
+    return np.stack([mix(beside[:, margin - back:2 * margin - back] @ factors + mix(core + np.uint64(back)))
+                     for back in range(margin + 1)], axis=1)
+
+
 def _compare(shape: Shape):
     margin, width = shape.margin, shape.width
     line = 2 * margin + 2  # bytes before the core, the core, bytes after it, a separator
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, "core"):
+        for table, starts in whole_groups(batches, "core", "part"):
             group = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
             before, after = table.column("before").to_numpy(), table.column("after").to_numpy()
             beside = np.frombuffer(b"".join(table.column("beside").to_pylist()), np.uint8).reshape(-1, 2 * margin)
@@ -227,10 +248,23 @@ def _compare(shape: Shape):
             row = np.repeat(np.arange(len(kind)), runs[kind])
             which = offset[kind[row]] + np.arange(len(row)) - np.repeat(
                 np.cumsum(runs[kind]) - runs[kind], runs[kind])
-            begin = table.column("begin").to_numpy()[row]
+            unit, begin, core = (table.column(c).to_numpy() for c in ("unit", "begin", "core"))
+            none = pa.nulls(len(row), pa.int64())
             yield pa.RecordBatch.from_arrays([
-                pa.array(table.column("unit").to_numpy()[row]), pa.array(begin - stop[which] + 1),
-                pa.array(begin - first[which] + shape.least)], ["unit", "begin", "end"])
+                pa.array(unit[row]), pa.array(begin[row] - stop[which] + 1),
+                pa.array(begin[row] - first[which] + shape.least), none, none], ["unit", "begin", "end", "core", "string"])
+            dealt = np.flatnonzero(fresh & (table.column("parts").to_numpy() > 1))
+            if len(dealt):
+                # Strings without a match here, and one of each that has some, for the core's other parts.
+                strings = strings_beside(beside[dealt], core[dealt].view(np.uint64), margin)
+                alone, back = np.nonzero(fits[kind[dealt]] & ~found[kind[dealt]])
+                met, again = np.unique(strings[fits[kind[dealt]] & found[kind[dealt]]], return_index=True)
+                of = dealt[np.nonzero(fits[kind[dealt]] & found[kind[dealt]])[0][again]]
+                at, none = begin[dealt[alone]] - back, pa.nulls(len(met), pa.int64())
+                for columns in ((pa.array(unit[dealt[alone]]), pa.array(at), pa.array(at + shape.least), core[dealt[alone]],
+                                 strings[alone, back]), (none, none, none, core[of], met)):
+                    yield pa.RecordBatch.from_arrays([*columns[:3], pa.array(columns[3]), pa.array(columns[4].view(np.int64))],
+                                                     ["unit", "begin", "end", "core", "string"])
     return run
 
 
