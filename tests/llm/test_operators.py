@@ -110,6 +110,16 @@ def test_repeated_passages(spark, texts):
         assert sum(row["removed"][1::2]) - sum(row["removed"][::2]) == len(gone)
 
 
+def test_passages_that_very_many_texts_share(spark, monkeypatch):
+    """One passage with other text around it in every document, its occurrences dealt over many tasks."""
+    monkeypatch.setattr("metrolens.llm.repeated_passages.PART", 8)
+    draw = random.Random(5)
+    passage = prose(draw, 30)
+    texts = [prose(draw, draw.randint(0, 9)) + passage[draw.randint(0, 9):len(passage) - draw.randint(0, 9)]
+             + draw.choice("abc") * draw.randint(0, 4) + prose(draw, draw.randint(0, 9)) for _ in range(150)]
+    test_repeated_passages(spark, texts)
+
+
 def test_benchmark_hits(spark, texts):
     item = " ".join(texts[8].split()[3:18])
     items = spark.createDataFrame([(1, item), (2, "two, WORDS"), (3, None), (4, "")], "item_id long, text string")
@@ -157,20 +167,35 @@ def test_packing(spark, texts):
         assert len({texts[r["doc_id"]] for r in parts}) == len(parts)
 
 
-def test_near_vectors(spark):
+@pytest.mark.parametrize("block", [2048, 16])
+def test_near_vectors(spark, monkeypatch, block):
+    """All links of small labels, and nearly all once labels are cut into buckets."""
+    monkeypatch.setattr("metrolens.llm.near_vectors.BLOCK", block)
     draw = np.random.default_rng(2)
-    base = draw.standard_normal((6, 48))
-    vectors = [(base[i % 6] + 0.25 * draw.standard_normal(48)).tolist() for i in range(60)]
-    vectors += [vectors[0], [0.0] * 48, None, [float("nan")] * 48, [1.0, None]]
-    rows = [(i, v, None if i == 7 else i % 2) for i, v in enumerate(vectors)]
-    got = {r["vec_id"]: r["n_links"] for r in near_vectors(
-        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
-    for i, v, label in rows:
-        def cosine(w, v=v):
-            return np.dot(v, w) / np.linalg.norm(v) / np.linalg.norm(w)
-        usable = i < 61 and i != 7
-        assert got[i] == sum(usable and j != i and j < 61 and j != 7 and other == label and cosine(w) >= 0.93
-                             for j, w, other in rows)
+    base = draw.standard_normal((90, 48))
+    vectors = [(base[i % 90] + draw.choice([0.15, 0.25, 0.3]) * draw.standard_normal(48)).tolist() for i in range(600)]
+    vectors += [vectors[0], [0.0] * 48, None, [float("nan")] * 48, [1.0, None], vectors[0]]
+    rows = [(i, v, None if i == 7 else i % 2, "x") for i, v in enumerate(vectors)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, bucket string"))
+    got = {r["vec_id"]: r for r in found.collect()}
+    usable = [i for i, v, label, _ in rows if label is not None and i not in (601, 602, 603, 604)]
+    units = np.array([vectors[i] for i in usable])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.93) & (np.array(usable)[:, None] % 2 == np.array(usable) % 2)
+    np.fill_diagonal(linked, False)
+    links = dict.fromkeys(got, 0) | dict(zip(usable, linked.sum(1).tolist(), strict=True))
+    lowest = dict(zip(usable, usable, strict=True))
+    before = None
+    while lowest != before:
+        before = lowest
+        lowest = {i: min([before[i], *(before[usable[j]] for j in np.flatnonzero(linked[at]))]) for at, i in enumerate(usable)}
+    assert len(got) == len(vectors) and linked.sum() > 1000
+    assert all(r["kept"] == (i == r["component_id"]) and r["n_links"] <= links[i] for i, r in got.items())
+    if block == 2048:
+        assert {i: (r["n_links"], r["component_id"]) for i, r in got.items()} == {i: (links[i], lowest.get(i, i)) for i in got}
+    else:
+        assert sum(r["n_links"] for r in got.values()) > 0.97 * linked.sum()
+        assert all(r["component_id"] >= lowest.get(i, i) for i, r in got.items())
 
 
 def test_personal_data_patterns_and_links():
