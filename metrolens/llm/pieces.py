@@ -15,6 +15,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -88,9 +89,25 @@ class Pieces:
         # Runs of one character merge alike whether equals go by size or from the left; others may not.
         if len(set("".join(tied))) > 1:
             raise ValueError("models with equal scores are not supported")
-        # Words can be encoded apart if a space only ever begins a piece.
+        # Words can be encoded apart if a space only ever begins a piece, and apart from the marks beside them.
         apart = not any(SPACE in text.lstrip(SPACE) for text in self.texts)
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)")
+        letters = re.escape("".join(sorted(self._letters())))
+        self.words = re.compile(f"{SPACE}*[{letters}]+|{SPACE}*[^{letters}{SPACE}]+|{SPACE}+"
+                                if apart and letters else "(?s:.+)")
+
+    def _letters(self) -> set[str]:
+        """Letters and digits, and all characters that pieces join with them."""
+        beside: dict[str, set[str]] = {}
+        for text in self.texts:
+            for pair in pairwise(text.lstrip(SPACE)):
+                beside.setdefault(pair[0], set()).add(pair[1])
+                beside.setdefault(pair[1], set()).add(pair[0])
+        found: set[str] = set()
+        ahead = {text for text in self.texts if len(text) == 1 and (text.isalpha() or text.isdecimal())}
+        while ahead:
+            found |= ahead
+            ahead = set().union(*(beside.get(letter, ()) for letter in ahead)) - found
+        return found
 
     def _last_merge(self, place: int) -> tuple[int, int] | None:
         """The two pieces that merge last into a piece; None for a single character."""
