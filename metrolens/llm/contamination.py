@@ -19,11 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrolens.llm.groups import kept, stored
+from metrolens.llm.groups import hash_filter, kept, passes, stored
 from metrolens.llm.words import ALPHANUMERIC, find_words, slabs, word_runs
 
 #: Starting points that are checked at a time.
 STARTS = 1 << 20
+_LISTS = ["slab", "n_words", "terms", "times", "places"]
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
@@ -62,12 +63,12 @@ def postings(docs: DataFrame) -> DataFrame:
 
     ``docs`` and ``n_words`` list the slab's texts.  ``terms`` are hashes of its
     distinct words, ``times`` how often each occurs, and ``places`` their
-    places, counted in words through the slab, term by term.  Slabs are
-    numbered as they are read, so store the table before it is used twice.
+    places, counted in words through the slab, term by term.  Files hold places
+    in a few bits each, as all slabs count from zero.  Slabs are numbered as they are read, so store the table before it is used twice.
     """
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
         _postings, f"slab long, docs array<{dict(docs.dtypes)['doc_id']}>, n_words array<long>, "
-                   "terms array<long>, times array<int>, places binary")
+                   "terms array<long>, times array<int>, places array<int>")
 
 
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,10 +79,9 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.argsort(words.hash, kind="stable")
             terms, times = np.unique(words.hash, return_counts=True)
             lists = [batch.column("doc_id").slice(slab.first, texts), pa.array(np.diff(word_runs(words, texts))),
-                     pa.array(terms.view(np.int64)), pa.array(times.astype(np.int32))]
+                     *(pa.array(v) for v in (terms.view(np.int64), times.astype(np.int32), order.astype(np.int32)))]
             yield pa.RecordBatch.from_arrays([
-                pa.array([number]), *(pa.ListArray.from_arrays([0, len(values)], values) for values in lists),
-                pa.array([order.astype(np.int32).tobytes()], pa.binary())],
+                pa.array([number]), *(pa.ListArray.from_arrays([0, len(values)], values) for values in lists)],
                 ["slab", "docs", "n_words", "terms", "times", "places"])
             number += 1
 
@@ -117,11 +117,29 @@ def _matches(index: DataFrame, passages: DataFrame, slop: int) -> DataFrame:
               .agg(F.min(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "term")).alias("_rarest"))
               .where("_rarest.times > 0").select("passage", "_rarest.term"))
     wanted = rarest.join(held, "term").select("slab", "passage")
-    rows = index.drop("docs").unionByName(wanted, allowMissingColumns=True)
+    shared = index.sparkSession.sparkContext.broadcast(hash_filter(asked, "term"))
+    asked_for = index.select(_LISTS).mapInArrow(
+        _only(shared), "slab long, n_words array<long>, terms array<long>, times array<int>, places array<int>")
+    rows = asked_for.unionByName(wanted, allowMissingColumns=True)
     return (rows.repartition("slab").sortWithinPartitions("slab", F.col("passage").isNotNull())
             .mapInArrow(_look_up(slop), "slab long, place int, begin long, end long, passage array<long>"))
 
 
+def _only(shared):
+    """Leaves out the postings of words that stand in no passage; the filter's size is fixed."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                terms, times, places = (batch.column(c)[row].values for c in ("terms", "times", "places"))
+                some = passes(shared.value, terms.to_numpy().view(np.uint64))
+                lists = [terms.filter(pa.array(some)), times.filter(pa.array(some)),
+                         places.filter(pa.array(np.repeat(some, times.to_numpy())))]
+                yield pa.RecordBatch.from_arrays([
+                    *(batch.column(c).slice(row, 1) for c in ("slab", "n_words")),
+                    *(pa.ListArray.from_arrays([0, len(values)], values) for values in lists)], _LISTS)
+    return run
+
+
 class Postings:
     """One slab of the index, ready for look-ups."""
 
@@ -130,13 +148,15 @@ class Postings:
         self.terms, self.times, self.places = terms, times.astype(np.int64), places
         self.first = np.cumsum(self.times) - self.times
         # A term's number and a place make up one key, and the keys are sorted.
-        self.size = len(places) + 1
+        self.size = int(self.begins[-1]) + 1
         self.keys = np.repeat(np.arange(len(terms)) * self.size, self.times) + places
 
     def find(self, passages: pa.ListArray, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Occurrences of passages: the passage's row, the text, its first word and the word after its last."""
         length = pc.list_value_length(passages).to_numpy()
         words = passages.flatten().to_numpy().view(np.uint64)
+        if not len(self.terms):
+            return
         place = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
         inside = np.arange(length.max()) < length[:, None]
         terms = np.full(inside.shape, -1)
@@ -187,9 +207,8 @@ def _look_up(slop: int):
             heads = np.flatnonzero(passages.is_null().to_numpy(zero_copy_only=False)).tolist()
             for head, end in zip([-1, *heads], [*heads, batch.num_rows], strict=True):
                 if head >= 0:
-                    n_words, terms, times = (batch.column(c)[head].values.to_numpy() for c in ("n_words", "terms", "times"))
-                    held = Postings(n_words, terms.view(np.uint64), times,
-                                    np.frombuffer(batch.column("places")[head].as_py(), np.int32))
+                    n_words, terms, times, places = (batch.column(c)[head].values.to_numpy() for c in _LISTS[1:])
+                    held = Postings(n_words, terms.view(np.uint64), times, places)
                 wanted = passages.slice(head + 1, end - head - 1)
                 if len(wanted) and held is not None:
                     slab = batch.column("slab")[end - 1].as_py()

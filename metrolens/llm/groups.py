@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from metrolens.session import ensure_checkpoint_dir
 
+#: Bits of a hash that make up its slot in a filter.
+FILTER_BITS = 26
+
 
 def kept(frame: DataFrame) -> DataFrame:
     """The frame's rows stored in the shared checkpoint folder, so that no lost executor takes them along."""
@@ -26,6 +29,24 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def hash_filter(keys: DataFrame, key: str) -> np.ndarray:
+    """A bit for each slot of 64-bit hashes that holds any of the keys: 8 MB, however many there are."""
+    slot = F.shiftrightunsigned(key, 64 - FILTER_BITS) + 1
+    maps = (keys.groupBy(F.bitmap_bucket_number(slot).alias("at"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toLocalIterator())
+    found = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for row in maps:
+        bits = np.frombuffer(row["bits"], np.uint8)
+        found[(row["at"] - 1) * len(bits):row["at"] * len(bits)] = bits
+    return found
+
+
+def passes(held: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether a hash's slot is in a filter; true for all keys and a few others."""
+    slot = hashes >> np.uint64(64 - FILTER_BITS)
+    return (held[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 @contextmanager
 def stored(frame: DataFrame) -> Iterator[DataFrame]:
     """The frame as a Parquet table in the shared folder, for large rows that only the block needs.
