@@ -3,6 +3,11 @@
 Toxic documents go, one document of each group of near copies stays, documents
 that hold benchmark passages go, personal data is masked, and what is left is
 packed.  Each stage reads all that the one before it kept.
+
+Documents with null or empty texts are never rejected; they pass through all
+stages unchanged and are packed as pieces of no words.  Rows with one doc_id
+are rejected together, while repeated texts with ids of their own are near
+copies of each other.  An empty table stays empty through every stage.
 """
 
 from __future__ import annotations
@@ -33,8 +38,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replaces personal data in the texts by its kind, and counts their characters anew."""
+    """Replaces personal data in the texts by its kind, and counts their characters anew where they are counted."""
     clean = personal_data.masked(docs, personal_data.fit_field(docs))
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
