@@ -127,6 +127,15 @@ def test_steady_periods_are_the_cheapest():
         assert len(daily.steady_periods(values, penalty * 2)) <= len(cuts)
 
 
+def test_series_cut_together_are_cut_as_each_alone():
+    rng = np.random.default_rng(6)
+    series = [rng.choice([0.0, 1.0, 1.3], 6).repeat(n) + rng.normal(0, 0.2, 6 * n) for n in (1, 40, 7, 90, 3, 40)]
+    begins = np.cumsum([0, *map(len, series[:-1])])
+    together = daily.steady_periods_of_each(np.concatenate(series), begins, 0.5)
+    alone = [b + daily.steady_periods(values, 0.5) for b, values in zip(begins, series, strict=True)]
+    assert together.tolist() == np.concatenate(alone).tolist() and len(together) > len(series)
+
+
 def test_closure_stands_out(spark):
     days = [datetime(2018, 1, 1) + timedelta(i) for i in range(120)]
     rows = [("1호선", "가온", d.strftime("%Y%m%d"), 5 if 40 <= i < 60 else 1000 + i % 7, "2018", d.isoweekday() % 7 + 1)
