@@ -13,6 +13,9 @@ from metrolens.functions.text import split_list
 
 JSON_NULLS = {"ignoreNullFields": "false"}
 
+#: Tasks over which the names of one search term are dealt.
+DEALS = 16
+
 
 def overview(totals: DataFrame) -> DataFrame:
     """Grand totals with thousands separators."""
@@ -202,6 +205,25 @@ def substrings(text: Column, sizes: list[int]) -> Column:
         lambda size: F.transform(F.sequence(F.lit(1), n - size + 1), lambda i: F.substring(text, i, size))))
 
 
+def name_index(asked: DataFrame, names: DataFrame) -> DataFrame:
+    """Lower-cased names' substrings (``_needle``) of the lengths that occur among the asked ones."""
+    sizes = [row[0] for row in asked.select(F.length("_needle")).distinct().collect()]
+    return spread(names.where(F.length("sub_sta_nm") >= 1), "sub_sta_nm").select(
+        "sub_sta_nm", F.explode(F.array_distinct(substrings(simple_lower(F.col("sub_sta_nm")), sizes))).alias("_needle"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deals rows over as many tasks as shuffles have, however small they are now: what follows makes many of each."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def dealt_join(asked: DataFrame, index: DataFrame, key: str, name: str) -> DataFrame:
+    """Joins on ``key`` where some keys are in a good part of all names: each key's names are dealt over many tasks."""
+    copies = asked.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))))
+    dealt = index.withColumn("_deal", F.pmod(F.xxhash64(name), F.lit(DEALS)).cast("int"))
+    return spread(copies, key, "_deal").join(spread(dealt, key, "_deal"), [key, "_deal"]).drop("_deal")
+
+
 def name_matches(asked: DataFrame, names: DataFrame) -> DataFrame:
     """``asked`` joined with every station whose lower-cased name contains ``_needle``.
 

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from metrolens.operators import arrivals, daily, stations
 from metrolens.plans import arrivals as feed_jobs
@@ -107,6 +108,40 @@ def test_typed_names_with_wrong_letters(spark):
     assert got == [(1, "가운누리", "가온누리", 1), (2, "나루터(pork", "나루터 (Park)", 1)]
 
 
+def test_names_one_letter_off_equal_brute_force(spark):
+    # Made-up names and terms of few letters, so that many are close to each other.
+    rng = np.random.default_rng(11)
+    names = sorted({"".join(rng.choice(list("abc"), n)) for n in rng.integers(3, 10, 40)})
+    terms = sorted({"".join(rng.choice(list("abcd"), n)) for n in rng.integers(3, 13, 80)})
+    expected = set()
+    for term in terms:
+        errors = {name: _errors(term, name) for name in names}
+        least = min(errors.values())
+        if 0 < least <= len(term) // 4:
+            expected |= {(term, name, least) for name, e in errors.items() if e == least}
+    asked = spark.createDataFrame(list(enumerate(terms)), "request_id long, term string")
+    got = stations.search_with_typos(asked, spark.createDataFrame([(n,) for n in names], "sub_sta_nm string"))
+    assert sorted((r["term"], r["sub_sta_nm"], r["errors"]) for r in got.collect()) == sorted(expected)
+    assert {e for _, _, e in expected} >= {1, 2}
+
+
+def _errors(term, name):
+    """Letters to change until the term is in the name."""
+    row = [0] * (len(name) + 1)
+    for i, letter in enumerate(term, 1):
+        before, row = row, [i]
+        for j, other in enumerate(name, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (letter != other)))
+    return min(row)
+
+
+def test_names_near_one_term_come_from_many_tasks(spark):
+    names = spark.createDataFrame([(f"garden {i}",) for i in range(300)], "sub_sta_nm string")
+    asked = spark.createDataFrame([(1, "gardan")], "request_id long, term string")
+    found = stations.search_with_typos(asked, names).select("errors", F.spark_partition_id().alias("task"))
+    assert found.count() == 300 and found.select("task").distinct().count() > 4
+
+
 def _cost(values, cuts, penalty):
     ends = [*cuts[1:], len(values)]
     return sum(((values[a:b] - values[a:b].mean())**2).sum() + penalty for a, b in zip(cuts, ends, strict=True))
