@@ -224,24 +224,15 @@ def dealt_join(asked: DataFrame, index: DataFrame, key: str, name: str) -> DataF
     return spread(copies, key, "_deal").join(spread(dealt, key, "_deal"), [key, "_deal"]).drop("_deal")
 
 
-def name_matches(asked: DataFrame, names: DataFrame) -> DataFrame:
-    """``asked`` joined with every station whose lower-cased name contains ``_needle``.
+def station_search(requests: DataFrame, names: DataFrame) -> DataFrame:
+    """Stations whose lower-cased name contains the lower-cased search term.
 
-    Each name is indexed by its substrings of the lengths that occur among
-    the needles, so the search is an equi-join instead of a comparison of every
-    request with every station.
+    Names are indexed by their substrings, so the search is an equi-join
+    instead of a comparison of every request with every station.
     """
-    sizes = [row[0] for row in asked.select(F.length("_needle")).distinct().collect()]
-    index = names.where(F.length("sub_sta_nm") >= 1).select(
-        "sub_sta_nm", F.explode(F.array_distinct(substrings(simple_lower(F.col("sub_sta_nm")), sizes))).alias("_needle"))
-    return asked.join(index, "_needle")
-
-
-def station_search(requests: DataFrame, names: DataFrame) -> DataFrame:
-    """Stations whose lower-cased name contains the lower-cased search term."""
     asked = requests_for(requests, "search").where(F.length("term") >= 1).select(
         "request_id", "term", simple_lower(F.col("term")).alias("_needle"))
-    return name_matches(asked, names).select("request_id", "term", "sub_sta_nm")
+    return dealt_join(asked, name_index(asked, names), "_needle", "sub_sta_nm").select("request_id", "term", "sub_sta_nm")
 
 
 def direction_requests(requests: DataFrame, directions: DataFrame) -> DataFrame:

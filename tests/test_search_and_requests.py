@@ -19,6 +19,13 @@ def test_search_equals_brute_force(spark):
     assert got == expected
 
 
+def test_matches_of_one_term_come_from_many_tasks(spark):
+    names = spark.createDataFrame([(f"garden {i}",) for i in range(300)], "sub_sta_nm string")
+    requests = spark.createDataFrame([(1, "search", "g")], "request_id long, route string, term string")
+    found = reports.station_search(requests, names).select("term", F.spark_partition_id().alias("task"))
+    assert found.count() == 300 and found.select("task").distinct().count() > 4
+
+
 def test_search_on_data(spark, data_root):
     from metrolens.plans import reports as jobs
     data_dir = os.path.join(data_root, "sf0.001")
